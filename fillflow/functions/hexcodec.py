@@ -29,8 +29,9 @@ def bare_hex_array(c: Column) -> Column:
 
 
 def word(data: Column, index: Column) -> Column:
-    """The 0-based ``index``-th 32-byte word of bare hex ``data``; NULL if absent."""
-    return F.when(index >= 0, F.substring(data, index * WORD_HEX + 1, WORD_HEX))
+    """The 0-based ``index``-th 32-byte word of bare hex ``data``; NULL if absent or incomplete."""
+    complete = (index >= 0) & (F.length(data) >= (index + 1) * WORD_HEX)
+    return F.when(complete, F.substring(data, index * WORD_HEX + 1, WORD_HEX))
 
 
 def address_of(word_hex: Column) -> Column:
@@ -107,7 +108,9 @@ def uint256_amount(word_hex: Column, what: Column) -> Column:
     """A bare-hex word as ``decimal(38,0)``.
 
     A value of 10**38 or more cannot be held and raises an error naming
-    ``what`` instead of turning into NULL or a wrapped number.
+    ``what`` instead of turning into NULL or a wrapped number. Anything but a
+    full 64-digit word gives NULL, so the expression is safe to evaluate on
+    rows that a later filter drops.
     """
     upper_clear = F.substring(word_hex, 1, 32) == F.lit("0" * 32)
     hi = F.conv(F.substring(word_hex, 33, 16), 16, 10).cast("decimal(20,0)")
@@ -117,7 +120,7 @@ def uint256_amount(word_hex: Column, what: Column) -> Column:
     )
     value = hi.cast("decimal(38,0)") * F.lit(Decimal(_TWO_POW_64)) + lo
     return (
-        F.when(word_hex.isNull(), F.lit(None).cast("decimal(38,0)"))
+        F.when(word_hex.isNull() | (F.length(word_hex) != WORD_HEX), F.lit(None).cast("decimal(38,0)"))
         .when(
             too_big,
             F.raise_error(F.concat(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fillflow.operators import changes as ch
 from fillflow.operators.fills import ingest_fills
 from fillflow.plans import versions
-from fillflow.session import new_work_dir
+from fillflow.session import materialize, new_work_dir
 from fillflow.sources.tables import Tables
 
 
@@ -42,7 +42,8 @@ def read_snapshot(spark: SparkSession, store: str) -> DataFrame:
 def serving_table_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The database change feed of the folder's logs and headers."""
     t = Tables(spark, folder)
-    return ch.table_changes(t.headers(), ingest_fills(t.logs(), t.contracts(), t.layouts()))
+    fills = materialize(spark, ingest_fills(t.logs(), t.contracts(), t.layouts()), "fills")
+    return ch.table_changes(t.headers(), fills)
 
 
 def apply_sink_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +64,8 @@ def load_serving_tables(spark: SparkSession, folder: str, store: str | None = No
     """
     t = Tables(spark, folder)
     store = store or new_work_dir(spark, "serving_snapshot")
-    changes = ch.table_changes(t.headers(), ingest_fills(t.logs(), t.contracts(), t.layouts()))
+    fills = materialize(spark, ingest_fills(t.logs(), t.contracts(), t.layouts()), "fills")
+    changes = ch.table_changes(t.headers(), fills)
     bounds = t.headers().agg(F.min("number").alias("lo"), F.max("number").alias("hi")).first()
     apply_changes(spark, store, changes, f"blocks-{bounds.lo}-{bounds.hi}")
     return read_snapshot(spark, store)

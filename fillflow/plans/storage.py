@@ -177,7 +177,7 @@ def global_analytics_table(spark: SparkSession, folder: str, as_of: str = REPORT
 
 DEFAULT_JDBC_URL = "jdbc:derby:memory:fillflow;create=true"
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
-_TEXT = "VARCHAR(100)"
+_TEXT = "VARCHAR(200)"  # fill ids are 129 characters; 256-bit numbers at most 79
 
 
 def _text_columns(df: DataFrame) -> tuple[DataFrame, str]:

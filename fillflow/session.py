@@ -40,3 +40,15 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the checkpoint root and read it back.
+
+    Used where one intermediate feeds several outputs: it is computed once,
+    and its lineage is cut, so a lost executor recomputes from the written
+    table rather than from the raw inputs.
+    """
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -33,6 +33,7 @@ from fillflow.operators.fills import ingest_fills, ingest_matches
 from fillflow.plans import versions
 from fillflow.plans.serving import apply_changes
 from fillflow.plans.storage import fold_rollup_batch
+from fillflow.session import materialize
 from fillflow.sources.blocks import block_logs
 
 
@@ -145,14 +146,21 @@ def batch_fills(batch_blocks: DataFrame, contracts: DataFrame, layouts: DataFram
     return ingest_fills(block_logs(batch_blocks), contracts, layouts, dedupe=False)
 
 
+def _batch_inputs(spark: SparkSession, batch: DataFrame, contracts: DataFrame, layouts: DataFrame):
+    """A micro-batch's headers and fills, each written once so later steps reuse them."""
+    headers = materialize(spark, block_headers_of(batch), "batch_headers")
+    fills = materialize(spark, batch_fills(batch, contracts, layouts), "batch_fills")
+    return headers, fills
+
+
 def block_stats_job(spark: SparkSession, source: str, contracts: DataFrame, layouts: DataFrame,
                     table: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Platform statistics for every arriving block, zeros for blocks without fills."""
     blocks = distinct_block_stream(read_block_stream(spark, source, files_per_batch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stats = st.block_stats_dense(block_headers_of(batch), batch_fills(batch, contracts, layouts))
-        write_batch(stats, table, batch_id)
+        headers, fills = _batch_inputs(spark, batch, contracts, layouts)
+        write_batch(st.block_stats_dense(headers, fills), table, batch_id)
 
     per_batch(blocks, checkpoint, handle)
 
@@ -195,8 +203,8 @@ def table_changes_job(spark: SparkSession, source: str, contracts: DataFrame, la
     blocks = distinct_block_stream(read_block_stream(spark, source, files_per_batch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        feed = ch.table_changes(block_headers_of(batch), batch_fills(batch, contracts, layouts))
-        write_batch(feed, table, batch_id)
+        headers, fills = _batch_inputs(spark, batch, contracts, layouts)
+        write_batch(ch.table_changes(headers, fills), table, batch_id)
 
     per_batch(blocks, checkpoint, handle)
 
@@ -207,7 +215,7 @@ def serving_tables_job(spark: SparkSession, source: str, contracts: DataFrame, l
     blocks = distinct_block_stream(read_block_stream(spark, source, files_per_batch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        feed = ch.table_changes(block_headers_of(batch), batch_fills(batch, contracts, layouts))
-        apply_changes(spark, store, feed, f"batch-{batch_id}")
+        headers, fills = _batch_inputs(spark, batch, contracts, layouts)
+        apply_changes(spark, store, ch.table_changes(headers, fills), f"batch-{batch_id}")
 
     per_batch(blocks, checkpoint, handle)
