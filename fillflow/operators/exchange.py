@@ -48,13 +48,15 @@ DECODED_COLUMNS = [
 ]
 
 
-def tagged_exchange_logs(logs: DataFrame, contracts: DataFrame, dedupe: bool = True) -> DataFrame:
+def tagged_exchange_logs(logs: DataFrame, contracts: DataFrame, dedupe: bool = True,
+                         with_block_hash: bool = False) -> DataFrame:
     """Every log at an exchange contract address, once per ``(block_number, ordinal)``.
 
     Hex columns come out bare and lowercase. ``exchange``, ``version`` and
     ``first_block`` come from the contract; the first-block rule is not applied.
     ``dedupe=False`` skips the de-duplication for inputs already free of copies
-    (a block stream de-duplicated by block number).
+    (a block stream de-duplicated by block number). ``block_hash`` is carried
+    only on request, so decoding never reads it.
     """
     lookup = contracts.select(
         bare_hex(F.col("address")).alias("_contract"), "exchange", "version", "first_block",
@@ -62,9 +64,10 @@ def tagged_exchange_logs(logs: DataFrame, contracts: DataFrame, dedupe: bool = T
     joined = logs.withColumn("_contract", bare_hex(F.col("address"))).join(
         bounded_broadcast(lookup), "_contract",
     )
+    block_hash = [bare_hex(F.col("block_hash")).alias("block_hash")] if with_block_hash else []
     normalized = joined.select(
         "block_number",
-        bare_hex(F.col("block_hash")).alias("block_hash"),
+        *block_hash,
         "timestamp",
         bare_hex(F.col("transaction_hash")).alias("transaction_hash"),
         "ordinal",
@@ -81,7 +84,7 @@ def tagged_exchange_logs(logs: DataFrame, contracts: DataFrame, dedupe: bool = T
 
 def exchange_logs(logs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Logs emitted by an exchange contract from its first block, tagged with exchange and version."""
-    tagged = tagged_exchange_logs(logs, contracts)
+    tagged = tagged_exchange_logs(logs, contracts, with_block_hash=True)
     return tagged.where(F.col("block_number") >= F.col("first_block")).select(*LOG_COLUMNS, "exchange", "version")
 
 
