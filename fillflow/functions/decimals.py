@@ -42,6 +42,7 @@ class Ratio:
     def __init__(self, numerator: Column, denominator: Column):
         a = numerator.cast(AMOUNT)
         b = denominator.cast(AMOUNT)
+        self._a, self._b = a, b
         zero = b == 0
         safe_b = F.when(zero, _dec(1)).otherwise(b)
         guarded_b = F.when(
@@ -77,8 +78,16 @@ class Ratio:
         return F.concat(self.whole.cast("string"), F.lit("."), F.lpad(self.frac.cast("string"), 18, "0"))
 
     def value(self) -> Column:
-        """As ``decimal(38,18)``; NULL when the quotient is 10**20 or more."""
-        return F.when(self.whole < _dec(_RATIO_INT_LIMIT), self.text().cast(RATIO))
+        """As ``decimal(38,18)``; NULL when the quotient is 10**20 or more.
+
+        Operands below 10**20 take Spark's own ``decimal(20,0) / decimal(20,0)``,
+        which is ``decimal(38,18)`` rounded half up; only larger operands take
+        the long division.
+        """
+        small = (self._a < _dec(_RATIO_INT_LIMIT)) & (self._b < _dec(_RATIO_INT_LIMIT)) & (self._b > 0)
+        fast = self._a.cast("decimal(20,0)") / self._b.cast("decimal(20,0)")
+        slow = F.when(self.whole < _dec(_RATIO_INT_LIMIT), self.text().cast(RATIO))
+        return F.when(small, fast).otherwise(slow)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

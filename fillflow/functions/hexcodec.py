@@ -2,8 +2,8 @@
 
 Chain logs carry ids and amounts as 32-byte words. Spark has no 256-bit
 integer, and ``conv`` stops at 64 bits, so the conversions below are built from
-``conv`` on small slices plus ``bigint`` and ``decimal(38,0)`` arithmetic. They
-stay inside whole-stage code generation: no Python runs per row.
+``conv`` on small slices plus ``bigint`` and ``decimal(38,0)`` arithmetic; no
+Python runs per row.
 """
 
 from __future__ import annotations
@@ -92,7 +92,12 @@ def _uint256_text_sql(hex_sql: str) -> str:
 
 
 def uint256_text(column_name: str) -> Column:
-    """Decimal text of the bare-hex word held in ``column_name`` (all 78 digits kept)."""
+    """Decimal text of the bare-hex word held in ``column_name`` (all 78 digits kept).
+
+    A single column expression built from higher-order functions, so that it
+    composes with the other decoding expressions without growing the
+    generated code past the JVM's method size limit.
+    """
     return F.expr(_uint256_text_sql(f"`{column_name}`"))
 
 
