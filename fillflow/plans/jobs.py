@@ -22,7 +22,7 @@ from fillflow.operators import rollups as ru
 from fillflow.operators import state as st
 from fillflow.operators import totals as tt
 from fillflow.plans.ingest import ingest_folder
-from fillflow.session import new_work_dir
+from fillflow.session import materialize, new_work_dir
 from fillflow.sources.tables import Tables, block_range_scan as scan_range
 
 # The instant the time-window reports are computed at, in UTC.
@@ -37,6 +37,11 @@ def fills_of(spark: SparkSession, folder: str) -> DataFrame:
     return fl.ingest_fills(t.logs(), t.contracts(), t.layouts())
 
 
+def shared_fills(spark: SparkSession, folder: str) -> DataFrame:
+    """The decoded fills, written once, for jobs that read them more than once."""
+    return materialize(spark, fills_of(spark, folder), "fills")
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -186,7 +191,7 @@ def global_latest_database(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """The change log of the market, trader and global stores."""
-    return st.state_deltas(fills_of(spark, folder))
+    return st.state_deltas(shared_fills(spark, folder))
 
 
 # ------------------------------------------------------------- rollups
@@ -313,12 +318,12 @@ def price_change_24h(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF
 
 def new_entrants_24h(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Traders and markets first seen in the 24 hours before ``as_of``."""
-    return tt.new_entrants_24h(fills_of(spark, folder), as_of)
+    return tt.new_entrants_24h(shared_fills(spark, folder), as_of)
 
 
 def analytics_snapshot(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Top markets, top traders and platform totals in one record."""
-    return tt.analytics_snapshot(fills_of(spark, folder), n)
+    return tt.analytics_snapshot(shared_fills(spark, folder), n)
 
 
 def market_analytics_table(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:

@@ -50,7 +50,7 @@ def write_fills_by_month(spark: SparkSession, fills: DataFrame, path: str) -> st
 def partitioned_fill_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fills table by month, clustered for time and market access, and read it back."""
     path = write_fills_by_month(spark, fills_of(spark, folder), new_work_dir(spark, "fills_by_month"))
-    return spark.read.parquet(path).select(*FILL_COLUMNS, "month")
+    return spark.read.parquet(path).select(*FILL_COLUMNS, F.col("month").cast("string").alias("month"))
 
 
 def write_rollup_by_month(rollup: DataFrame, bucket: str, month: F.Column, path: str, spark: SparkSession) -> str:
@@ -71,7 +71,7 @@ def partitioned_rollup_tables(spark: SparkSession, folder: str) -> DataFrame:
         ru.hourly_volume(fills), "hour", month_of(F.col("hour")), f"{root}/hourly_volume", spark)
     write_rollup_by_month(
         ru.daily_volume(fills), "date", month_of_date(F.col("date")), f"{root}/daily_volume", spark)
-    return spark.read.parquet(hourly_path).select(*ru.HOURLY_COLUMNS, "month")
+    return spark.read.parquet(hourly_path).select(*ru.HOURLY_COLUMNS, F.col("month").cast("string").alias("month"))
 
 
 def fill_lookup_top_maker(spark: SparkSession, folder: str) -> DataFrame:
