@@ -159,7 +159,7 @@ def token_legs(fills: DataFrame) -> DataFrame:
     collateral = F.when(buy, F.col("maker_amount_filled")).otherwise(F.col("taker_amount_filled"))
     tokens = F.when(buy, F.col("taker_amount_filled")).otherwise(F.col("maker_amount_filled"))
     return fills.select(
-        "timestamp", "block_number", "ordinal", "token_id", "maker", "taker", "fee",
+        "timestamp", "block_number", "ordinal", "token_id", "maker", "taker", "fee", "exchange",
         buy.alias("is_buy"), collateral.alias("collateral"), tokens.alias("tokens"),
     )
 

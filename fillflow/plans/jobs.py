@@ -18,6 +18,7 @@ from fillflow.operators import exchange as ex
 from fillflow.operators import fills as fl
 from fillflow.operators import legacy as lg
 from fillflow.operators import reports as rp
+from fillflow.operators import risk as rk
 from fillflow.operators import rollups as ru
 from fillflow.operators import state as st
 from fillflow.operators import totals as tt
@@ -339,3 +340,21 @@ def trader_analytics_table(spark: SparkSession, folder: str, as_of: str = REPORT
 def global_analytics_table(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """The row of the analytical platform table."""
     return tt.global_analytics_table(fills_of(spark, folder), as_of)
+
+
+# ------------------------------------------------------------------ risk
+
+
+def trader_positions_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions, cash flows and profit and loss per trader and token."""
+    return rk.trader_positions_pnl(shared_fills(spark, folder))
+
+
+def market_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Price dispersion, hourly return volatility and drawdown per token."""
+    return rk.market_volatility(fills_of(spark, folder))
+
+
+def market_alerts(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Price-move, volume-spike, exchange-gap and buy/sell-pressure alerts per token at ``as_of``."""
+    return rk.market_alerts(fills_of(spark, folder), as_of)
