@@ -32,6 +32,16 @@ def _floor_div(a: Column, b: Column) -> Column:
     return ((a - a % b) / b).cast(AMOUNT)
 
 
+def _out_of_line(expr: Column, type_name: str) -> Column:
+    """``expr`` evaluated behind a one-element ``aggregate``.
+
+    Higher-order functions are evaluated by the interpreter, so wrapping a
+    large, rarely taken branch this way keeps the generated code of the
+    surrounding projection small enough for whole-stage code generation.
+    """
+    return F.aggregate(F.array(F.lit(0)), F.lit(None).cast(type_name), lambda acc, x: expr)
+
+
 class Ratio:
     """The exact quotient a / b of two non-negative amounts, rounded half up at 18 places.
 
@@ -87,7 +97,7 @@ class Ratio:
         small = (self._a < _dec(_RATIO_INT_LIMIT)) & (self._b < _dec(_RATIO_INT_LIMIT)) & (self._b > 0)
         fast = self._a.cast("decimal(20,0)") / self._b.cast("decimal(20,0)")
         slow = F.when(self.whole < _dec(_RATIO_INT_LIMIT), self.text().cast(RATIO))
-        return F.when(small, fast).otherwise(slow)
+        return F.when(small, fast).otherwise(_out_of_line(slow, RATIO))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

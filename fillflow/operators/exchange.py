@@ -6,8 +6,11 @@ it is decodable when its contract's version has a layout with its topic 0 and
 the log has exactly that layout's topic count and data length. Decoding is
 driven by the layout's field names, so a new layout needs no code change.
 
-Both lookup tables are tiny and joined by broadcast after a row-count check,
-so the log table is never shuffled for them. Repeated logs are removed once,
+Both lookup tables are tiny. They are joined without hints: Spark's planner
+broadcasts a side whose estimated size is below
+``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution re-checks the
+real size at run time, so the log table is never shuffled for them while a
+lookup table that grew large would fall back to a shuffle join. Repeated logs are removed once,
 after the address filter has dropped every non-exchange log.
 """
 
@@ -26,7 +29,6 @@ from fillflow.functions.hexcodec import (
     uint256_text,
     word,
 )
-from fillflow.session import bounded_broadcast
 
 LOG_COLUMNS = [
     "block_number", "block_hash", "timestamp", "transaction_hash", "ordinal",
@@ -62,7 +64,7 @@ def tagged_exchange_logs(logs: DataFrame, contracts: DataFrame, dedupe: bool = T
         bare_hex(F.col("address")).alias("_contract"), "exchange", "version", "first_block",
     )
     joined = logs.withColumn("_contract", bare_hex(F.col("address"))).join(
-        bounded_broadcast(lookup), "_contract",
+        lookup, "_contract",
     )
     block_hash = [bare_hex(F.col("block_hash")).alias("block_hash")] if with_block_hash else []
     normalized = joined.select(
@@ -102,7 +104,7 @@ def classified_exchange_logs(logs: DataFrame, contracts: DataFrame, layouts: Dat
         "event", "topic_count", "data_words", "topic_fields", "data_fields",
     )
     tagged = tagged_exchange_logs(logs, contracts, dedupe).withColumn("_topic0", F.get(F.col("topics"), 0))
-    joined = tagged.join(bounded_broadcast(lookup), ["version", "_topic0"], "left")
+    joined = tagged.join(lookup, ["version", "_topic0"], "left")
     fits = (F.size("topics") == F.col("topic_count")) & (
         F.length("data") == F.col("data_words") * F.lit(WORD_HEX)
     )

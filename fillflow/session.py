@@ -1,14 +1,10 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders and written intermediates."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables at or below this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,17 +27,6 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/fillflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``limit`` rows.
-
-    The row count is checked with one small job, so a lookup table that grows
-    past the bound falls back to a shuffle join instead of exhausting executor
-    memory.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder below the checkpoint root and read it back.
 
