@@ -83,10 +83,20 @@ class Ratio:
         self.whole = F.when(zero, _dec(0).cast(AMOUNT)).when(carry, (whole + _dec(1)).cast(AMOUNT)).otherwise(whole)
         self.frac = F.when(zero, F.lit(0).cast("bigint")).when(carry, F.lit(0).cast("bigint")).otherwise(frac)
 
-    def text(self) -> Column:
-        """Plain decimal text with 18 fractional digits, e.g. ``0.400000000000000000``."""
+    def _long_text(self) -> Column:
         return F.concat(self.whole.cast("string"), F.lit("."), F.lpad(self.frac.cast("string"), 18, "0"))
 
+    def _small(self) -> Column:
+        return (self._a < _dec(_RATIO_INT_LIMIT)) & (self._b < _dec(_RATIO_INT_LIMIT)) & (self._b > 0)
+
+    def _fast(self) -> Column:
+        return self._a.cast("decimal(20,0)") / self._b.cast("decimal(20,0)")
+
+    def text(self) -> Column:
+        """Plain decimal text with 18 fractional digits, e.g. ``0.400000000000000000``; no upper limit."""
+        return F.when(self._small(), self._fast().cast("string")).otherwise(
+            _out_of_line(self._long_text(), "string"))
+
     def value(self) -> Column:
         """As ``decimal(38,18)``; NULL when the quotient is 10**20 or more.
 
@@ -94,10 +104,8 @@ class Ratio:
         which is ``decimal(38,18)`` rounded half up; only larger operands take
         the long division.
         """
-        small = (self._a < _dec(_RATIO_INT_LIMIT)) & (self._b < _dec(_RATIO_INT_LIMIT)) & (self._b > 0)
-        fast = self._a.cast("decimal(20,0)") / self._b.cast("decimal(20,0)")
-        slow = F.when(self.whole < _dec(_RATIO_INT_LIMIT), self.text().cast(RATIO))
-        return F.when(small, fast).otherwise(_out_of_line(slow, RATIO))
+        slow = F.when(self.whole < _dec(_RATIO_INT_LIMIT), self._long_text().cast(RATIO))
+        return F.when(self._small(), self._fast()).otherwise(_out_of_line(slow, RATIO))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -231,7 +231,7 @@ def store_writes(fills: DataFrame) -> DataFrame:
     return markets.unionByName(traders).unionByName(platform)
 
 
-def state_deltas(fills: DataFrame, range_blocks: int = 100_000) -> DataFrame:
+def state_deltas(fills: DataFrame, range_blocks: int = 10_000) -> DataFrame:
     """One delta per store write: create or update, with the previous write's values.
 
     A key's writes are ordered by ``(block_number, ordinal, leg)``. The window

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER = "_COMMITTED"
@@ -34,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` recursively; callers pass only folders they created in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def _touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
@@ -59,30 +66,35 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{version}/data") if version else None
 
 
-def applied_batches(spark: SparkSession, version: str | None) -> set[str]:
+def batches_of(spark: SparkSession, version: str | None) -> DataFrame:
+    """The ids of the batches folded into ``version`` (empty for no version)."""
+    if version is None:
+        return spark.createDataFrame([], _BATCHES)
+    return spark.read.schema(_BATCHES).parquet(f"{version}/batches")
+
+
+def has_batch(spark: SparkSession, version: str | None, batch_id: str) -> bool:
+    """Whether ``batch_id`` is folded into ``version``; a filtered lookup, nothing is collected."""
     if version is None:
-        return set()
-    rows = spark.read.schema(_BATCHES).parquet(f"{version}/batches").collect()
-    return {r.batch_id for r in rows}
+        return False
+    return batches_of(spark, version).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
 def fold(spark: SparkSession, root: str, batch_id: str,
          merge: Callable[[DataFrame | None], DataFrame]) -> str:
     """Write ``merge(current)`` as the next version, unless ``batch_id`` is already folded in.
 
-    Returns the path of the version that holds the batch. The list of batch
-    ids is small (one id per batch), which is why it is read on the driver.
+    Returns the path of the version that holds the batch.
     """
     current = latest_version(spark, root)
-    done = applied_batches(spark, current)
-    if batch_id in done:
+    if has_batch(spark, current, batch_id):
         return current
     previous = spark.read.parquet(f"{current}/data") if current else None
     number = int(current.rsplit("/v", 1)[1]) + 1 if current else 1
     target = f"{root}/v{number:06d}"
     merge(previous).write.mode("overwrite").parquet(f"{target}/data")
-    batches = spark.createDataFrame([(b,) for b in sorted(done | {batch_id})], _BATCHES)
-    batches.coalesce(1).write.mode("overwrite").parquet(f"{target}/batches")
+    batches = batches_of(spark, current).unionByName(spark.createDataFrame([(batch_id,)], _BATCHES))
+    batches.write.mode("overwrite").parquet(f"{target}/batches")
     _touch(spark, f"{target}/{MARKER}")
     return target
 

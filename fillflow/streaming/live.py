@@ -21,6 +21,7 @@ Sinks are exactly-once across stops and restarts:
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from fillflow.operators.fills import ingest_fills, ingest_matches
 from fillflow.plans import versions
 from fillflow.plans.serving import apply_changes
 from fillflow.plans.storage import fold_rollup_batch
-from fillflow.session import materialize
+from fillflow.session import new_work_dir
 from fillflow.sources.blocks import block_logs
 
 
@@ -146,11 +147,22 @@ def batch_fills(batch_blocks: DataFrame, contracts: DataFrame, layouts: DataFram
     return ingest_fills(block_logs(batch_blocks), contracts, layouts, dedupe=False)
 
 
+@contextmanager
 def _batch_inputs(spark: SparkSession, batch: DataFrame, contracts: DataFrame, layouts: DataFrame):
-    """A micro-batch's headers and fills, each written once so later steps reuse them."""
-    headers = materialize(spark, block_headers_of(batch), "batch_headers")
-    fills = materialize(spark, batch_fills(batch, contracts, layouts), "batch_fills")
-    return headers, fills
+    """A micro-batch's headers and fills, each written once so later steps reuse them.
+
+    The two written tables belong to this batch only and are removed when the
+    batch's work is done.
+    """
+    headers_path = new_work_dir(spark, "batch_headers")
+    fills_path = new_work_dir(spark, "batch_fills")
+    block_headers_of(batch).write.parquet(headers_path)
+    batch_fills(batch, contracts, layouts).write.parquet(fills_path)
+    try:
+        yield spark.read.parquet(headers_path), spark.read.parquet(fills_path)
+    finally:
+        versions.remove(spark, headers_path)
+        versions.remove(spark, fills_path)
 
 
 def block_stats_job(spark: SparkSession, source: str, contracts: DataFrame, layouts: DataFrame,
@@ -159,8 +171,8 @@ def block_stats_job(spark: SparkSession, source: str, contracts: DataFrame, layo
     blocks = distinct_block_stream(read_block_stream(spark, source, files_per_batch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        headers, fills = _batch_inputs(spark, batch, contracts, layouts)
-        write_batch(st.block_stats_dense(headers, fills), table, batch_id)
+        with _batch_inputs(spark, batch, contracts, layouts) as (headers, fills):
+            write_batch(st.block_stats_dense(headers, fills), table, batch_id)
 
     per_batch(blocks, checkpoint, handle)
 
@@ -203,8 +215,8 @@ def table_changes_job(spark: SparkSession, source: str, contracts: DataFrame, la
     blocks = distinct_block_stream(read_block_stream(spark, source, files_per_batch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        headers, fills = _batch_inputs(spark, batch, contracts, layouts)
-        write_batch(ch.table_changes(headers, fills), table, batch_id)
+        with _batch_inputs(spark, batch, contracts, layouts) as (headers, fills):
+            write_batch(ch.table_changes(headers, fills), table, batch_id)
 
     per_batch(blocks, checkpoint, handle)
 
@@ -215,7 +227,7 @@ def serving_tables_job(spark: SparkSession, source: str, contracts: DataFrame, l
     blocks = distinct_block_stream(read_block_stream(spark, source, files_per_batch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        headers, fills = _batch_inputs(spark, batch, contracts, layouts)
-        apply_changes(spark, store, ch.table_changes(headers, fills), f"batch-{batch_id}")
+        with _batch_inputs(spark, batch, contracts, layouts) as (headers, fills):
+            apply_changes(spark, store, ch.table_changes(headers, fills), f"batch-{batch_id}")
 
     per_batch(blocks, checkpoint, handle)
