@@ -76,11 +76,22 @@ def market_updates(fills: DataFrame, keep_timestamp: bool = False) -> DataFrame:
     return fills.select(*cols)
 
 
+_MARKET_INPUTS = ["maker_asset_id", "side", "taker_amount_filled", "fee", "timestamp", "price",
+                  "block_number", "ordinal"]
+
+
 def market_latest(fills: DataFrame, as_of_block: int | None = None) -> DataFrame:
-    """The market store's final content: the last market record per market id."""
+    """The market store's final content: the last market record per market id.
+
+    The last fill per market is chosen on the raw fill columns first; the
+    record's derived columns are then computed for that one fill per market
+    only, not for every fill.
+    """
     if as_of_block is not None:
         fills = fills.where(F.col("block_number") <= F.lit(as_of_block))
-    return latest_by(market_updates(fills), "id", ["last_updated_block", "ordinal"], MARKET_COLUMNS)
+    keyed = fills.select(*_MARKET_INPUTS).withColumn("_market", F.col("maker_asset_id"))
+    last = latest_by(keyed, "_market", ["block_number", "ordinal"], _MARKET_INPUTS)
+    return market_updates(last).select(*MARKET_COLUMNS)
 
 
 # ------------------------------------------------------------------ traders
@@ -118,7 +129,8 @@ def trader_latest(fills: DataFrame, as_of_block: int | None = None) -> DataFrame
     """The trader store's final content: the last account record per address."""
     if as_of_block is not None:
         fills = fills.where(F.col("block_number") <= F.lit(as_of_block))
-    return latest_by(trader_updates(fills), "id", ["block_number", "ordinal", "leg"], TRADER_COLUMNS)
+    narrow = fills.select("maker", "taker", "taker_amount_filled", "fee", "timestamp", "block_number", "ordinal")
+    return latest_by(trader_updates(narrow), "id", ["block_number", "ordinal", "leg"], TRADER_COLUMNS)
 
 
 # ------------------------------------------------------------------- blocks

@@ -74,6 +74,27 @@ def partitioned_rollup_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(hourly_path).select(*ru.HOURLY_COLUMNS, F.col("month").cast("string").alias("month"))
 
 
+def hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the hourly market rollup partitioned by month of hour, and return it."""
+    path = write_rollup_by_month(ru.hourly_volume(fills_of(spark, folder)), "hour", month_of(F.col("hour")),
+                                 new_work_dir(spark, "hourly_volume"), spark)
+    return spark.read.parquet(path).select(*ru.HOURLY_COLUMNS)
+
+
+def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the daily market rollup partitioned by month of date, and return it."""
+    path = write_rollup_by_month(ru.daily_volume(fills_of(spark, folder)), "date", month_of_date(F.col("date")),
+                                 new_work_dir(spark, "daily_volume"), spark)
+    return spark.read.parquet(path).select(*ru.DAILY_COLUMNS)
+
+
+def hourly_unique_traders(spark: SparkSession, folder: str) -> DataFrame:
+    """Store mergeable distinct-trader sketch states per hour and market, and estimate from them."""
+    path = write_rollup_by_month(ru.hourly_trader_sketches(fills_of(spark, folder)), "hour",
+                                 month_of(F.col("hour")), new_work_dir(spark, "trader_sketches"), spark)
+    return ru.estimate_traders(spark.read.parquet(path), ["hour", "market_id"])
+
+
 def fill_lookup_top_maker(spark: SparkSession, folder: str) -> DataFrame:
     """Fills of the maker with the most fills, looked up in the stored, month-partitioned fills table.
 
