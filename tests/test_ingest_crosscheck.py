@@ -1,7 +1,9 @@
-"""Decoding of the real test tables agrees with a plain-Python decoder, row for row."""
+"""Decoding of the test tables (including the one with nulls and repeats) agrees with a plain-Python decoder."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fillflow.operators import exchange as ex
@@ -11,13 +13,16 @@ from fillflow.sources.tables import Tables
 import reference_decoder
 
 
-@pytest.fixture(scope="module")
-def decoded(spark, smallest):
-    t = Tables(spark, smallest)
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def decoded(request, spark, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.exists(os.path.join(folder, "logs.parquet")):
+        pytest.skip(f"no {request.param} tables")
+    t = Tables(spark, folder)
     fills = fl.ingest_fills(t.logs(), t.contracts(), t.layouts()).collect()
     matches = fl.ingest_matches(t.logs(), t.contracts(), t.layouts()).collect()
     rejected = ex.rejected_exchange_logs(t.logs(), t.contracts(), t.layouts()).collect()
-    return fills, matches, rejected, reference_decoder.decode(smallest)
+    return fills, matches, rejected, reference_decoder.decode(folder)
 
 
 def _key(r):
