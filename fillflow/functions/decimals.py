@@ -134,3 +134,4 @@ def plain_text_of_text(s: Column) -> Column:
     is_decimal = s.rlike(r"^-?[0-9]+\.[0-9]*$")
     trimmed = F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", "")
     return F.when(is_decimal, trimmed).otherwise(s)
+

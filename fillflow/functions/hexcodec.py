@@ -88,7 +88,11 @@ def _uint256_text_sql(hex_sql: str) -> str:
         f"'s', concat(lpad(cast((x + acc.c) % {_BASE}L as string), {_BASE_DIGITS}, '0'), acc.s))).s"
     )
     text = f"aggregate(array({limbs}), '', (unused, l) -> {carried})"
-    return f"CASE WHEN {hex_sql} IS NULL THEN NULL ELSE regexp_replace({text}, '^0+(?=.)', '') END"
+    # Words below 2**64 (the collateral id 0 among them) need only conv on their last 16 digits.
+    small = f"substring({hex_sql}, 1, {WORD_HEX - 16}) = '{'0' * (WORD_HEX - 16)}'"
+    return (f"CASE WHEN {hex_sql} IS NULL THEN NULL "
+            f"WHEN length({hex_sql}) = {WORD_HEX} AND {small} THEN conv(substring({hex_sql}, {WORD_HEX - 15}, 16), 16, 10) "
+            f"ELSE regexp_replace({text}, '^0+(?=.)', '') END")
 
 
 def uint256_text(column_name: str) -> Column:

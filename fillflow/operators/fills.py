@@ -135,3 +135,65 @@ def contract_matches(logs: DataFrame, contracts: DataFrame, layouts: DataFrame,
     """Match summaries of one contract alone."""
     one = contracts.where((F.col("exchange") == exchange) & (F.col("version") == version))
     return ingest_matches(logs, one, layouts)
+
+
+def _sql_field(name: str) -> str:
+    return (f"coalesce(topics[list_position(topic_fields, '{name}') + 1], "
+            f"substr(data, 64 * (list_position(data_fields, '{name}') - 1) + 1, 64))")
+
+
+# The decoded fills as a DuckDB WITH clause (CTE ``fills``): amounts as HUGEINT,
+# sides, parties and the token as its hex word (no 256-bit decimal text), for
+# the reference SQL of queries whose output needs no id text.
+DECODED_FILLS_SQL = f"""
+WITH contracts AS (
+    SELECT lower(regexp_replace(address, '^0[xX]', '')) AS addr, exchange, version, first_block
+    FROM exchange_contracts
+), layouts AS (
+    SELECT lower(regexp_replace(topic0, '^0[xX]', '')) AS t0, event, version, topic_count, data_words,
+           topic_fields, data_fields
+    FROM event_layouts
+), raw AS (
+    SELECT DISTINCT block_number, "timestamp", lower(regexp_replace(transaction_hash, '^0[xX]', '')) AS tx,
+           ordinal, lower(regexp_replace(address, '^0[xX]', '')) AS addr,
+           list_transform(topics, lambda x: lower(regexp_replace(x, '^0[xX]', ''))) AS topics,
+           lower(regexp_replace(data, '^0[xX]', '')) AS data
+    FROM logs
+), events AS (
+    SELECT r.*, c.exchange, c.version, y.event, y.topic_fields, y.data_fields
+    FROM raw r
+    JOIN contracts c ON r.addr = c.addr AND r.block_number >= c.first_block
+    JOIN layouts y ON y.version = c.version AND y.t0 = r.topics[1]
+    WHERE len(r.topics) = y.topic_count AND length(r.data) = 64 * y.data_words AND y.event = 'OrderFilled'
+), words AS (
+    SELECT block_number, ordinal, "timestamp", tx, exchange, version,
+           {_sql_field('order_hash')} AS order_hash, {_sql_field('maker')} AS w_maker, {_sql_field('taker')} AS w_taker,
+           {_sql_field('maker_asset_id')} AS w_maker_asset, {_sql_field('taker_asset_id')} AS w_taker_asset,
+           {_sql_field('token_id')} AS w_token, {_sql_field('side')} AS w_side,
+           {_sql_field('maker_amount_filled')} AS w_maker_amount, {_sql_field('taker_amount_filled')} AS w_taker_amount,
+           {_sql_field('fee')} AS w_fee
+    FROM events
+), fills AS (
+    SELECT block_number, ordinal, "timestamp", tx AS transaction_hash, exchange, version,
+           tx || '-' || order_hash AS id,
+           substr(w_maker, 25) AS maker, substr(w_taker, 25) AS taker,
+           CAST(('0x' || substr(w_maker_amount, 33))::UHUGEINT AS HUGEINT) AS maker_amount,
+           CAST(('0x' || substr(w_taker_amount, 33))::UHUGEINT AS HUGEINT) AS taker_amount,
+           CAST(('0x' || substr(w_fee, 33))::UHUGEINT AS HUGEINT) AS fee,
+           CASE
+               WHEN w_side IS NOT NULL THEN
+                   CASE ('0x' || substr(w_side, 57))::BIGINT WHEN 0 THEN 'buy' WHEN 1 THEN 'sell' ELSE 'unknown' END
+               WHEN ('0x' || right(w_maker_asset, 1))::INT % 2 = 0 AND ('0x' || right(w_taker_asset, 1))::INT % 2 = 1
+                   THEN 'buy'
+               WHEN ('0x' || right(w_maker_asset, 1))::INT % 2 = 1 AND ('0x' || right(w_taker_asset, 1))::INT % 2 = 0
+                   THEN 'sell'
+               ELSE 'unknown'
+           END AS side,
+           CASE
+               WHEN w_side IS NOT NULL THEN w_token
+               WHEN w_taker_asset = repeat('0', 64) THEN w_maker_asset
+               ELSE w_taker_asset
+           END AS token_word
+    FROM words
+)
+"""

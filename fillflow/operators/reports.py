@@ -13,7 +13,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillflow.operators.state import latest_by
+from fillflow.operators.fills import DECODED_FILLS_SQL
+from fillflow.operators.state import TRADER_LATEST_SQL, latest_by
 
 DEFAULT_LARGE_TRADE = 10**21
 
@@ -115,3 +116,20 @@ def repeated_fill_ids(fills: DataFrame) -> DataFrame:
     )
     return per_id.where(F.col("fills") >= 2)
 
+
+
+# ------------------------------------------------------------ reference SQL
+
+# repeated_fill_ids as DuckDB SQL.
+REPEATED_FILL_IDS_SQL = DECODED_FILLS_SQL + """
+SELECT id, count(*) AS fills, min(block_number) AS first_block, min(ordinal) AS first_ordinal,
+       max(ordinal) AS last_ordinal, CAST(sum(taker_amount) AS DECIMAL(38,0)) AS taker_amount_total
+FROM fills GROUP BY id HAVING count(*) >= 2
+"""
+
+# top_traders_by_volume (n = 100) as DuckDB SQL.
+TOP_TRADERS_BY_VOLUME_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_volume DESC, id ASC) AS INTEGER) AS rank, id, trades_quantity,
+       total_volume, total_fees, trader_type
+FROM ({TRADER_LATEST_SQL}) WHERE is_active ORDER BY total_volume DESC, id ASC LIMIT 100
+"""

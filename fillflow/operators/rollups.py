@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.buckets import hour_start, instant, utc_date
 from fillflow.functions.decimals import AMOUNT, Ratio, scaled
+from fillflow.operators.fills import DECODED_FILLS_SQL
 
 HOURLY_COLUMNS = [
     "hour", "market_id", "trades_count", "buy_volume", "sell_volume", "total_volume", "total_fees",
@@ -253,3 +254,21 @@ def top_markets_24h(hourly: DataFrame, as_of, n: int = 10) -> DataFrame:
     return ranked(per_market, [F.col("volume_24h").desc(), F.col("market_id").asc()], n,
                   ["market_id", "volume_24h", "trades_24h"])
 
+
+
+# ------------------------------------------------------------ reference SQL
+
+# daily_activity as DuckDB SQL over the decoded fills.
+DAILY_ACTIVITY_SQL = DECODED_FILLS_SQL + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS date, count(*) AS trades,
+       CAST(CAST((sum(taker_amount)) // 1000000000000000000 AS VARCHAR) || '.' || lpad(CAST((sum(taker_amount)) % 1000000000000000000 AS VARCHAR), 18, '0') AS DECIMAL(38,18)) AS volume
+FROM fills GROUP BY 1
+"""
+
+# hourly_trend at the reporting instant as DuckDB SQL.
+HOURLY_TREND_SQL = DECODED_FILLS_SQL + """
+SELECT date_trunc('hour', "timestamp") AS hour, CAST(sum(taker_amount) AS DECIMAL(38,0)) AS volume, count(*) AS trades
+FROM fills
+WHERE date_trunc('hour', "timestamp") >= TIMESTAMPTZ '2026-04-12 00:00:00+00' - INTERVAL 7 DAY AND date_trunc('hour', "timestamp") < TIMESTAMPTZ '2026-04-12 00:00:00+00'
+GROUP BY 1
+"""

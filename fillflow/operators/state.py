@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.buckets import epoch_day
 from fillflow.functions.decimals import RATIO, Ratio, scaled
+from fillflow.operators.fills import DECODED_FILLS_SQL
 
 MARKET_COLUMNS = [
     "id", "condition_id", "trades_quantity", "buys_quantity", "sells_quantity",
@@ -304,3 +305,76 @@ def block_envelopes(headers: DataFrame, fills: DataFrame) -> DataFrame:
         "timestamp",
         F.coalesce(F.col("fills"), F.array().cast(ENVELOPE_FILLS)).alias("fills"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+# block_stats as DuckDB SQL.
+BLOCK_STATS_SQL = DECODED_FILLS_SQL + """
+SELECT 'global' AS id, block_number, count(*) AS trades_quantity,
+       count(*) FILTER (WHERE side = 'buy') AS buys_quantity,
+       count(*) FILTER (WHERE side <> 'buy') AS sells_quantity,
+       CAST(sum(taker_amount) AS DECIMAL(38,0)) AS collateral_volume,
+       CAST(CAST((sum(taker_amount)) // 1000000000000000000 AS VARCHAR) || '.' || lpad(CAST((sum(taker_amount)) % 1000000000000000000 AS VARCHAR), 18, '0') AS DECIMAL(38,18)) AS scaled_collateral_volume,
+       CAST(sum(fee) AS DECIMAL(38,0)) AS total_fees,
+       CASE WHEN (sum(taker_amount)) // (count(*)) < 100000000000000000000 THEN CAST(CAST((((sum(taker_amount)) // (count(*))) * 1000000000000000000 + (((sum(taker_amount)) % (count(*))) * 2000000000000000000 + (count(*))) // (2 * (count(*)))) // 1000000000000000000 AS VARCHAR) || '.' || lpad(CAST((((sum(taker_amount)) // (count(*))) * 1000000000000000000 + (((sum(taker_amount)) % (count(*))) * 2000000000000000000 + (count(*))) // (2 * (count(*)))) % 1000000000000000000 AS VARCHAR), 18, '0') AS DECIMAL(38,18)) END AS average_trade_size,
+       max("timestamp") AS last_updated,
+       CAST(sum(fee) AS DECIMAL(38,0)) AS platform_fee_revenue
+FROM fills GROUP BY block_number
+"""
+
+# block_stats_dense as DuckDB SQL.
+BLOCK_STATS_DENSE_SQL = DECODED_FILLS_SQL + """, stats AS (
+SELECT 'global' AS id, block_number, count(*) AS trades_quantity,
+       count(*) FILTER (WHERE side = 'buy') AS buys_quantity,
+       count(*) FILTER (WHERE side <> 'buy') AS sells_quantity,
+       CAST(sum(taker_amount) AS DECIMAL(38,0)) AS collateral_volume,
+       CAST(CAST((sum(taker_amount)) // 1000000000000000000 AS VARCHAR) || '.' || lpad(CAST((sum(taker_amount)) % 1000000000000000000 AS VARCHAR), 18, '0') AS DECIMAL(38,18)) AS scaled_collateral_volume,
+       CAST(sum(fee) AS DECIMAL(38,0)) AS total_fees,
+       CASE WHEN (sum(taker_amount)) // (count(*)) < 100000000000000000000 THEN CAST(CAST((((sum(taker_amount)) // (count(*))) * 1000000000000000000 + (((sum(taker_amount)) % (count(*))) * 2000000000000000000 + (count(*))) // (2 * (count(*)))) // 1000000000000000000 AS VARCHAR) || '.' || lpad(CAST((((sum(taker_amount)) // (count(*))) * 1000000000000000000 + (((sum(taker_amount)) % (count(*))) * 2000000000000000000 + (count(*))) // (2 * (count(*)))) % 1000000000000000000 AS VARCHAR), 18, '0') AS DECIMAL(38,18)) END AS average_trade_size,
+       max("timestamp") AS last_updated,
+       CAST(sum(fee) AS DECIMAL(38,0)) AS platform_fee_revenue
+FROM fills GROUP BY block_number
+), headers AS (SELECT DISTINCT number, "timestamp" FROM block_headers)
+SELECT 'global' AS id, h.number AS block_number,
+       coalesce(s.trades_quantity, 0) AS trades_quantity, coalesce(s.buys_quantity, 0) AS buys_quantity,
+       coalesce(s.sells_quantity, 0) AS sells_quantity,
+       coalesce(s.collateral_volume, 0) AS collateral_volume,
+       coalesce(s.scaled_collateral_volume, 0) AS scaled_collateral_volume,
+       coalesce(s.total_fees, 0) AS total_fees,
+       CASE WHEN s.trades_quantity IS NULL THEN CAST(0 AS DECIMAL(38,18)) ELSE s.average_trade_size END AS average_trade_size,
+       h."timestamp" AS last_updated, coalesce(s.platform_fee_revenue, 0) AS platform_fee_revenue
+FROM headers h LEFT JOIN stats s ON s.block_number = h.number
+"""
+
+# global_latest_store as DuckDB SQL.
+GLOBAL_LATEST_STORE_SQL = DECODED_FILLS_SQL + """, stats AS (
+SELECT 'global' AS id, block_number, count(*) AS trades_quantity,
+       count(*) FILTER (WHERE side = 'buy') AS buys_quantity,
+       count(*) FILTER (WHERE side <> 'buy') AS sells_quantity,
+       CAST(sum(taker_amount) AS DECIMAL(38,0)) AS collateral_volume,
+       CAST(CAST((sum(taker_amount)) // 1000000000000000000 AS VARCHAR) || '.' || lpad(CAST((sum(taker_amount)) % 1000000000000000000 AS VARCHAR), 18, '0') AS DECIMAL(38,18)) AS scaled_collateral_volume,
+       CAST(sum(fee) AS DECIMAL(38,0)) AS total_fees,
+       CASE WHEN (sum(taker_amount)) // (count(*)) < 100000000000000000000 THEN CAST(CAST((((sum(taker_amount)) // (count(*))) * 1000000000000000000 + (((sum(taker_amount)) % (count(*))) * 2000000000000000000 + (count(*))) // (2 * (count(*)))) // 1000000000000000000 AS VARCHAR) || '.' || lpad(CAST((((sum(taker_amount)) // (count(*))) * 1000000000000000000 + (((sum(taker_amount)) % (count(*))) * 2000000000000000000 + (count(*))) // (2 * (count(*)))) % 1000000000000000000 AS VARCHAR), 18, '0') AS DECIMAL(38,18)) END AS average_trade_size,
+       max("timestamp") AS last_updated,
+       CAST(sum(fee) AS DECIMAL(38,0)) AS platform_fee_revenue
+FROM fills GROUP BY block_number
+) SELECT * FROM stats ORDER BY block_number DESC LIMIT 1"""
+
+# global_latest_database as DuckDB SQL.
+GLOBAL_LATEST_DATABASE_SQL = f"SELECT * FROM ({BLOCK_STATS_DENSE_SQL}) ORDER BY block_number DESC LIMIT 1"
+
+# trader_latest as DuckDB SQL.
+TRADER_LATEST_SQL = DECODED_FILLS_SQL + """, legs AS (
+    SELECT maker AS id, 0 AS leg, taker_amount AS volume, CAST(0 AS HUGEINT) AS fees, 'maker' AS trader_type,
+           "timestamp", block_number, ordinal, token_word FROM fills
+    UNION ALL
+    SELECT taker AS id, 1 AS leg, taker_amount AS volume, fee AS fees, 'taker' AS trader_type,
+           "timestamp", block_number, ordinal, token_word FROM fills
+)
+SELECT id, CAST(1 AS BIGINT) AS trades_quantity, CAST(volume AS DECIMAL(38,0)) AS total_volume,
+       CAST(fees AS DECIMAL(38,0)) AS total_fees, "timestamp" AS first_trade, "timestamp" AS last_trade,
+       true AS is_active, trader_type, CAST(1 AS BIGINT) AS markets_traded, block_number, ordinal, leg
+FROM legs
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY block_number DESC, ordinal DESC, leg DESC) = 1
+"""
