@@ -55,17 +55,30 @@ def apply_sink_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_snapshot(spark, store)
 
 
+def last_applied_block(spark: SparkSession, store: str) -> int | None:
+    """The highest block folded into the store's newest version (one aggregated value), or None."""
+    state = versions.read_latest(spark, store)
+    if state is None:
+        return None
+    return state.agg(F.max("block_number")).first()[0]
+
+
 def load_serving_tables(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Load all four serving tables from raw logs and headers into a snapshot store.
+    """Load the four serving tables from raw logs and headers into a snapshot store, resuming.
 
-    The batch id names the block range loaded, so rerunning over the same
-    blocks finds it applied and changes nothing; the store's newest version
-    records the last applied block.
+    Only blocks after the store's last applied block are read, so a rerun
+    picks up where the previous load stopped. The batch id names the block
+    range, so a rerun over the same blocks finds it applied and changes nothing.
     """
     t = Tables(spark, folder)
     store = store or new_work_dir(spark, "serving_snapshot")
-    fills = materialize(spark, ingest_fills(t.logs(), t.contracts(), t.layouts()), "fills")
-    changes = ch.table_changes(t.headers(), fills)
-    bounds = t.headers().agg(F.min("number").alias("lo"), F.max("number").alias("hi")).first()
-    apply_changes(spark, store, changes, f"blocks-{bounds.lo}-{bounds.hi}")
+    after = last_applied_block(spark, store)
+    logs, headers = t.logs(), t.headers()
+    if after is not None:
+        logs = logs.where(F.col("block_number") > F.lit(after))
+        headers = headers.where(F.col("number") > F.lit(after))
+    bounds = headers.agg(F.min("number").alias("lo"), F.max("number").alias("hi")).first()
+    if bounds.lo is not None:
+        fills = materialize(spark, ingest_fills(logs, t.contracts(), t.layouts()), "fills")
+        apply_changes(spark, store, ch.table_changes(headers, fills), f"blocks-{bounds.lo}-{bounds.hi}")
     return read_snapshot(spark, store)

@@ -89,3 +89,14 @@ def test_change_feed_shape(spark, smallest, fills):
     assert per_key.count() == 0
     fill_fields = feed.where(F.col("table_name") == "order_fills").select(F.size("fields").alias("n")).distinct()
     assert [r.n for r in fill_fields.collect()] == [17]
+
+
+def test_load_resumes_and_rerun_changes_nothing(spark, smallest):
+    from fillflow.plans import serving
+
+    store = new_work_dir(spark, "test_load")
+    first = _rows(serving.load_serving_tables(spark, smallest, store=store))
+    before = versions.latest_version(spark, store)
+    again = _rows(serving.load_serving_tables(spark, smallest, store=store))
+    assert again == first
+    assert versions.latest_version(spark, store) == before
