@@ -29,6 +29,7 @@ from fillflow.functions.hexcodec import (
     uint256_text,
     word,
 )
+from fillflow.functions.duck_sql import TAGGED_LOGS_SQL
 
 LOG_COLUMNS = [
     "block_number", "block_hash", "timestamp", "transaction_hash", "ordinal",
@@ -163,3 +164,23 @@ def rejected_exchange_logs(logs: DataFrame, contracts: DataFrame, layouts: DataF
         "block_number", "ordinal", "transaction_hash", "address", "topics", "data",
         "exchange", "version", "reason",
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+# exchange_logs as DuckDB SQL.
+EXCHANGE_LOGS_SQL = TAGGED_LOGS_SQL + """
+SELECT block_number, block_hash, "timestamp", transaction_hash, ordinal, address, topics, data, exchange, version
+FROM tagged WHERE block_number >= first_block
+"""
+
+# rejected_exchange_logs as DuckDB SQL.
+REJECTED_EXCHANGE_LOGS_SQL = TAGGED_LOGS_SQL + """
+SELECT t.block_number, t.ordinal, t.transaction_hash, t.address, t.topics, t.data, t.exchange, t.version,
+       CASE WHEN t.block_number < t.first_block THEN 'before_first_block'
+            WHEN y.event IS NULL THEN 'other_event'
+            ELSE 'bad_shape' END AS reason
+FROM tagged t LEFT JOIN layouts y ON y.version = t.version AND y.t0 = t.topics[1]
+WHERE t.block_number < t.first_block OR y.event IS NULL
+   OR NOT coalesce(len(t.topics) = y.topic_count AND length(t.data) = 64 * y.data_words, false)
+"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fillflow.functions.decimals import ratio
 from fillflow.operators.exchange import decoded_logs
 from fillflow.schemas import FILL_COLUMNS, MATCH_COLUMNS
+from fillflow.functions.duck_sql import decoded_events_sql, ratio as duck_ratio
 
 ORDER_FILLED = "OrderFilled"
 ORDERS_MATCHED = "OrdersMatched"
@@ -197,3 +198,55 @@ WITH contracts AS (
     FROM words
 )
 """
+
+
+# The fills (CTE ``fills``, in the fills schema) as a DuckDB WITH clause.
+FILLS_WITH_SQL = decoded_events_sql("OrderFilled") + f""", fills AS (
+SELECT transaction_hash || '-' || w_order_hash AS id, transaction_hash, "timestamp", w_order_hash AS order_hash,
+       substr(w_maker, 25) AS maker, substr(w_taker, 25) AS taker,
+       CASE WHEN code IS NULL THEN a_text WHEN code = 0 THEN '0' ELSE c_text END AS maker_asset_id,
+       CASE WHEN code IS NULL THEN b_text WHEN code = 0 THEN c_text ELSE '0' END AS taker_asset_id,
+       CAST(m AS DECIMAL(38,0)) AS maker_amount_filled, CAST(t AS DECIMAL(38,0)) AS taker_amount_filled,
+       CAST(f AS DECIMAL(38,0)) AS fee, block_number,
+       CASE
+           WHEN code IS NOT NULL THEN CASE code WHEN 0 THEN 'buy' WHEN 1 THEN 'sell' ELSE 'unknown' END
+           WHEN ('0x' || right(w_maker_asset, 1))::INT % 2 = 0 AND ('0x' || right(w_taker_asset, 1))::INT % 2 = 1 THEN 'buy'
+           WHEN ('0x' || right(w_maker_asset, 1))::INT % 2 = 1 AND ('0x' || right(w_taker_asset, 1))::INT % 2 = 0 THEN 'sell'
+           ELSE 'unknown'
+       END AS side,
+       {duck_ratio('m', 't')} AS price, ordinal, version AS exchange_version,
+       CASE WHEN code IS NOT NULL THEN c_text WHEN b_text = '0' THEN a_text ELSE b_text END AS token_id,
+       coalesce(code, 0) AS side_raw,
+       CASE WHEN code IS NULL THEN '' ELSE w_builder END AS builder,
+       CASE WHEN code IS NULL THEN '' ELSE w_metadata END AS metadata,
+       exchange
+FROM ids
+)"""
+
+# The match summaries (CTE ``matches``) as a DuckDB WITH clause.
+MATCHES_WITH_SQL = decoded_events_sql("OrdersMatched") + """, matches AS (
+SELECT transaction_hash || '-' || CAST(ordinal AS VARCHAR) AS id, "timestamp",
+       CASE WHEN code IS NULL THEN a_text WHEN code = 0 THEN '0' ELSE c_text END AS maker_asset_id,
+       CASE WHEN code IS NULL THEN b_text WHEN code = 0 THEN c_text ELSE '0' END AS taker_asset_id,
+       CAST(m AS DECIMAL(38,0)) AS maker_amount_filled, CAST(t AS DECIMAL(38,0)) AS taker_amount_filled,
+       block_number, ordinal, version AS exchange_version,
+       CASE WHEN code IS NULL THEN '' ELSE w_taker_order_hash END AS taker_order_hash,
+       CASE WHEN code IS NULL THEN '' ELSE substr(w_taker_order_maker, 25) END AS taker_order_maker,
+       CASE WHEN code IS NULL THEN '' ELSE c_text END AS token_id,
+       coalesce(code, 0) AS side_raw, exchange
+FROM ids
+)"""
+
+# ingest_fills and ingest_matches as DuckDB SQL.
+INGEST_FILLS_SQL = FILLS_WITH_SQL + "\nSELECT * FROM fills\n"
+INGEST_MATCHES_SQL = MATCHES_WITH_SQL + "\nSELECT * FROM matches\n"
+
+# The per-contract fills and matches as DuckDB SQL, keyed (exchange, version).
+CONTRACT_FILLS_SQL = {
+    (ex, ver): FILLS_WITH_SQL + f"\nSELECT * FROM fills WHERE exchange = '{ex}' AND exchange_version = '{ver}'\n"
+    for ex in ("ctf", "neg_risk") for ver in ("v1", "v2")
+}
+CONTRACT_MATCHES_SQL = {
+    (ex, ver): MATCHES_WITH_SQL + f"\nSELECT * FROM matches WHERE exchange = '{ex}' AND exchange_version = '{ver}'\n"
+    for ex in ("ctf", "neg_risk") for ver in ("v1", "v2")
+}

@@ -13,8 +13,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillflow.operators.fills import DECODED_FILLS_SQL
-from fillflow.operators.state import TRADER_LATEST_SQL, latest_by
+from fillflow.operators.fills import DECODED_FILLS_SQL, FILLS_WITH_SQL
+from fillflow.operators.state import latest_by, MARKET_UPDATES_WITH_SQL, TRADER_LATEST_SQL
+from fillflow.operators.totals import MARKET_TOTALS_WITH_SQL
 
 DEFAULT_LARGE_TRADE = 10**21
 
@@ -133,3 +134,28 @@ SELECT CAST(row_number() OVER (ORDER BY total_volume DESC, id ASC) AS INTEGER) A
        total_volume, total_fees, trader_type
 FROM ({TRADER_LATEST_SQL}) WHERE is_active ORDER BY total_volume DESC, id ASC LIMIT 100
 """
+
+
+_TOP_MARKET_COLUMNS_SQL = "id, condition_id, trades_quantity, collateral_volume, average_trade_size, mid_price"
+
+# top_markets_by_total_volume (n = 100) as DuckDB SQL.
+TOP_MARKETS_BY_TOTAL_VOLUME_SQL = MARKET_TOTALS_WITH_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY collateral_volume DESC, id ASC) AS INTEGER) AS rank, {_TOP_MARKET_COLUMNS_SQL}
+FROM totals ORDER BY collateral_volume DESC, id ASC LIMIT 100
+"""
+
+# top_markets_by_volume (n = 100) over the market store's final rows as DuckDB SQL.
+TOP_MARKETS_BY_VOLUME_SQL = MARKET_UPDATES_WITH_SQL + f""", latest AS (
+SELECT * FROM updates QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_updated_block DESC, ordinal DESC) = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY collateral_volume DESC, id ASC) AS INTEGER) AS rank, {_TOP_MARKET_COLUMNS_SQL}
+FROM latest ORDER BY collateral_volume DESC, id ASC LIMIT 100
+"""
+
+# recent_large_trades (threshold 10**21, n = 100) as DuckDB SQL.
+RECENT_LARGE_TRADES_SQL = FILLS_WITH_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY block_number DESC, ordinal ASC) AS INTEGER) AS rank, id, transaction_hash,
+       maker, taker, taker_amount_filled, price, side, block_number, ordinal
+FROM fills WHERE taker_amount_filled > CAST('1000000000000000000000' AS DECIMAL(38,0))
+ORDER BY block_number DESC, ordinal ASC LIMIT 100
+"""

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.buckets import hour_start, instant, utc_date
 from fillflow.functions.decimals import AMOUNT, Ratio, scaled
-from fillflow.operators.fills import DECODED_FILLS_SQL
+from fillflow.operators.fills import DECODED_FILLS_SQL, FILLS_WITH_SQL
+from fillflow.functions.duck_sql import average as duck_average, ratio as duck_ratio
 
 HOURLY_COLUMNS = [
     "hour", "market_id", "trades_count", "buy_volume", "sell_volume", "total_volume", "total_fees",
@@ -272,3 +273,79 @@ FROM fills
 WHERE date_trunc('hour', "timestamp") >= TIMESTAMPTZ '2026-04-12 00:00:00+00' - INTERVAL 7 DAY AND date_trunc('hour', "timestamp") < TIMESTAMPTZ '2026-04-12 00:00:00+00'
 GROUP BY 1
 """
+
+
+_MEASURES_SQL = """count(*) AS trades_count,
+       CAST(coalesce(sum(taker_amount_filled) FILTER (WHERE side = 'buy'), 0) AS DECIMAL(38,0)) AS buy_volume,
+       CAST(coalesce(sum(taker_amount_filled) FILTER (WHERE side = 'sell'), 0) AS DECIMAL(38,0)) AS sell_volume,
+       CAST(sum(taker_amount_filled) AS DECIMAL(38,0)) AS total_volume,
+       CAST(sum(fee) AS DECIMAL(38,0)) AS total_fees"""
+
+# hourly_volume as DuckDB SQL.
+HOURLY_VOLUME_SQL = FILLS_WITH_SQL + f"""
+SELECT date_trunc('hour', "timestamp") AS hour, maker_asset_id AS market_id, {_MEASURES_SQL}
+FROM fills GROUP BY 1, 2
+"""
+
+# The daily market rollup (CTE ``daily``) as a DuckDB WITH clause, and daily_volume as DuckDB SQL.
+DAILY_VOLUME_WITH_SQL = FILLS_WITH_SQL + f""", daily AS (
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS date, maker_asset_id AS market_id, {_MEASURES_SQL},
+       {duck_average('price', 'count(*)')} AS avg_price, max(price) AS high_price, min(price) AS low_price
+FROM fills GROUP BY 1, 2
+)"""
+DAILY_VOLUME_SQL = DAILY_VOLUME_WITH_SQL + "\nSELECT * FROM daily\n"
+
+# price_history (market '0', n = 30) as DuckDB SQL.
+PRICE_HISTORY_SQL = DAILY_VOLUME_WITH_SQL + """
+SELECT date, avg_price, high_price, low_price, total_volume FROM daily
+WHERE market_id = '0' AND date IS NOT NULL ORDER BY date DESC LIMIT 30
+"""
+
+# hourly_unique_traders_exact as DuckDB SQL.
+HOURLY_UNIQUE_TRADERS_EXACT_SQL = FILLS_WITH_SQL + """
+SELECT date_trunc('hour', "timestamp") AS hour, maker_asset_id AS market_id,
+       count(DISTINCT maker) AS unique_makers, count(DISTINCT taker) AS unique_takers
+FROM fills GROUP BY 1, 2
+"""
+
+# top_markets_24h at the reporting instant (n = 10) as DuckDB SQL.
+TOP_MARKETS_24H_SQL = FILLS_WITH_SQL + """, hourly AS (
+SELECT date_trunc('hour', "timestamp") AS hour, maker_asset_id AS market_id, count(*) AS trades,
+       sum(taker_amount_filled) AS volume
+FROM fills GROUP BY 1, 2
+), per_market AS (
+SELECT market_id, CAST(sum(volume) AS DECIMAL(38,0)) AS volume_24h, CAST(sum(trades) AS BIGINT) AS trades_24h
+FROM hourly
+WHERE hour >= TIMESTAMPTZ '2026-04-11 00:00:00+00' AND hour < TIMESTAMPTZ '2026-04-12 00:00:00+00'
+GROUP BY market_id
+)
+SELECT CAST(row_number() OVER (ORDER BY volume_24h DESC, market_id ASC) AS INTEGER) AS rank, market_id,
+       volume_24h, trades_24h
+FROM per_market ORDER BY volume_24h DESC, market_id ASC LIMIT 10
+"""
+
+_TOKEN_LEGS_SQL = """, legs AS (
+SELECT *, maker_asset_id = '0' AS is_buy,
+       CAST(CASE WHEN maker_asset_id = '0' THEN maker_amount_filled ELSE taker_amount_filled END AS HUGEINT) AS collateral,
+       CAST(CASE WHEN maker_asset_id = '0' THEN taker_amount_filled ELSE maker_amount_filled END AS HUGEINT) AS tokens
+FROM fills
+)"""
+_TOKEN_MEASURES_SQL = """count(*) AS trades_count,
+       CAST(coalesce(sum(collateral) FILTER (WHERE is_buy), 0) AS DECIMAL(38,0)) AS buy_volume,
+       CAST(coalesce(sum(collateral) FILTER (WHERE NOT is_buy), 0) AS DECIMAL(38,0)) AS sell_volume,
+       CAST(sum(collateral) AS DECIMAL(38,0)) AS total_volume,
+       CAST(sum(tokens) AS DECIMAL(38,0)) AS token_volume,
+       CAST(sum(fee) AS DECIMAL(38,0)) AS total_fees"""
+
+# token_hourly_volume and token_daily_volume as DuckDB SQL.
+TOKEN_HOURLY_VOLUME_SQL = FILLS_WITH_SQL + _TOKEN_LEGS_SQL + f"""
+SELECT date_trunc('hour', "timestamp") AS hour, token_id, {_TOKEN_MEASURES_SQL} FROM legs GROUP BY 1, 2
+"""
+TOKEN_DAILY_VOLUME_SQL = FILLS_WITH_SQL + _TOKEN_LEGS_SQL + f""", priced AS (
+SELECT *, {duck_ratio('collateral', 'tokens')} AS unit_price FROM legs
+)
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS date, token_id, {_TOKEN_MEASURES_SQL},
+       {duck_average('unit_price', 'count(*)')} AS avg_price, max(unit_price) AS high_price,
+       min(unit_price) AS low_price
+FROM priced GROUP BY 1, 2
+"""

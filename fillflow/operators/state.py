@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.buckets import epoch_day
 from fillflow.functions.decimals import RATIO, Ratio, scaled
-from fillflow.operators.fills import DECODED_FILLS_SQL
+from fillflow.operators.fills import DECODED_FILLS_SQL, FILLS_WITH_SQL
+from fillflow.functions.duck_sql import scaled as duck_scaled
 
 MARKET_COLUMNS = [
     "id", "condition_id", "trades_quantity", "buys_quantity", "sells_quantity",
@@ -378,3 +379,26 @@ SELECT id, CAST(1 AS BIGINT) AS trades_quantity, CAST(volume AS DECIMAL(38,0)) A
 FROM legs
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY block_number DESC, ordinal DESC, leg DESC) = 1
 """
+
+
+# The market store writes (CTE ``updates``) as a DuckDB WITH clause.
+MARKET_UPDATES_WITH_SQL = FILLS_WITH_SQL + f""", updates AS (
+SELECT 'condition_' || maker_asset_id AS id, 'condition_' || maker_asset_id AS condition_id,
+       CAST(1 AS BIGINT) AS trades_quantity,
+       CAST(CASE WHEN side = 'buy' THEN 1 ELSE 0 END AS BIGINT) AS buys_quantity,
+       CAST(CASE WHEN side = 'sell' THEN 1 ELSE 0 END AS BIGINT) AS sells_quantity,
+       taker_amount_filled AS collateral_volume,
+       {duck_scaled("CAST(taker_amount_filled AS HUGEINT)")} AS scaled_collateral_volume,
+       CASE WHEN taker_amount_filled < 100000000000000000000 THEN CAST(taker_amount_filled AS DECIMAL(38,18)) END
+           AS average_trade_size,
+       fee AS total_fees,
+       CAST(coalesce(floor(epoch("timestamp") / 86400), 0) AS BIGINT) AS last_active_day,
+       price AS mid_price, block_number AS last_updated_block, ordinal
+FROM fills
+)"""
+
+# market_updates and market_latest as DuckDB SQL.
+MARKET_UPDATES_SQL = MARKET_UPDATES_WITH_SQL + "\nSELECT * FROM updates\n"
+MARKET_LATEST_SQL = MARKET_UPDATES_WITH_SQL + """
+SELECT * FROM updates QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_updated_block DESC, ordinal DESC) = 1
+"""
