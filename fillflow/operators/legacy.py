@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillflow.schemas import FILL_COLUMNS, FILLS
+from fillflow.operators.fills import FILLS_WITH_SQL
 
 
 def upgraded_legacy_fills(legacy: DataFrame) -> DataFrame:
@@ -52,3 +53,13 @@ SELECT id, transaction_hash, CAST(NULL AS TIMESTAMPTZ) AS "timestamp", order_has
        CAST(NULL AS VARCHAR) AS exchange, created_at
 FROM legacy_fills
 """
+
+# fill_history as DuckDB SQL: the upgraded export, then the decoded fills, tagged by source.
+FILL_HISTORY_SQL = FILLS_WITH_SQL + ", old AS (" + UPGRADED_LEGACY_FILLS_SQL + """)
+SELECT 'legacy' AS source, id, transaction_hash, "timestamp", order_hash, maker, taker, maker_asset_id, taker_asset_id,
+       maker_amount_filled, taker_amount_filled, fee, block_number, side, price, ordinal, exchange_version,
+       token_id, side_raw, builder, metadata, exchange
+FROM old
+UNION ALL
+SELECT 'logs' AS source, * FROM fills
+"""

@@ -402,3 +402,39 @@ MARKET_UPDATES_SQL = MARKET_UPDATES_WITH_SQL + "\nSELECT * FROM updates\n"
 MARKET_LATEST_SQL = MARKET_UPDATES_WITH_SQL + """
 SELECT * FROM updates QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_updated_block DESC, ordinal DESC) = 1
 """
+
+# The trader store writes (CTE ``updates``, with the fill's token) as a DuckDB WITH clause.
+TRADER_UPDATES_WITH_SQL = FILLS_WITH_SQL + """, updates AS (
+SELECT maker AS id, CAST(1 AS BIGINT) AS trades_quantity, taker_amount_filled AS total_volume,
+       CAST(0 AS DECIMAL(38,0)) AS total_fees, "timestamp" AS first_trade, "timestamp" AS last_trade, true AS is_active,
+       'maker' AS trader_type, CAST(1 AS BIGINT) AS markets_traded, block_number, ordinal, 0 AS leg, token_id
+FROM fills
+UNION ALL
+SELECT taker, CAST(1 AS BIGINT), taker_amount_filled, fee, "timestamp", "timestamp", true, 'taker',
+       CAST(1 AS BIGINT), block_number, ordinal, 1, token_id
+FROM fills
+)"""
+
+# trader_updates as DuckDB SQL.
+TRADER_UPDATES_SQL = TRADER_UPDATES_WITH_SQL + """
+SELECT id, trades_quantity, total_volume, total_fees, first_trade, last_trade, is_active, trader_type,
+       markets_traded, block_number, ordinal, leg
+FROM updates
+"""
+
+# state_deltas as DuckDB SQL (one window per key; the Spark job splits keys by block range).
+STATE_DELTAS_SQL = FILLS_WITH_SQL + """, stats AS (
+SELECT block_number, sum(taker_amount_filled) AS v, sum(fee) AS f FROM fills GROUP BY block_number
+), writes AS (
+SELECT 'market:condition_' || maker_asset_id AS key, block_number, ordinal, 0 AS leg,
+       taker_amount_filled AS v, fee AS f FROM fills
+UNION ALL SELECT 'trader:' || maker, block_number, ordinal, 0, taker_amount_filled, CAST(0 AS DECIMAL(38,0)) FROM fills
+UNION ALL SELECT 'trader:' || taker, block_number, ordinal, 1, taker_amount_filled, fee FROM fills
+UNION ALL SELECT 'global', block_number, 0, 0, CAST(v AS DECIMAL(38,0)), CAST(f AS DECIMAL(38,0)) FROM stats
+)
+SELECT key, block_number, ordinal, leg,
+       CASE WHEN lag(block_number) OVER w IS NULL THEN 'create' ELSE 'update' END AS operation,
+       lag(v) OVER w AS old_volume, v AS new_volume, lag(f) OVER w AS old_fees, f AS new_fees,
+       lag(block_number) OVER w AS old_block
+FROM writes WINDOW w AS (PARTITION BY key ORDER BY block_number, ordinal, leg)
+"""

@@ -22,6 +22,8 @@ from fillflow.plans.jobs import REPORT_AS_OF, V2_FIRST_BLOCK, fills_of
 from fillflow.schemas import FILL_COLUMNS
 from fillflow.session import new_work_dir
 from fillflow.sources.tables import Tables
+from fillflow.operators.fills import FILLS_WITH_SQL
+from fillflow.operators.rollups import DAILY_VOLUME_SQL, HOURLY_VOLUME_SQL
 
 # Columns served by point lookups; each gets a Parquet bloom filter.
 LOOKUP_COLUMNS = ["maker", "taker", "transaction_hash", "token_id", "maker_asset_id"]
@@ -252,3 +254,20 @@ def jdbc_export(spark: SparkSession, folder: str, url: str = DEFAULT_JDBC_URL) -
     for name, df in tables.items():
         export_table(df, url, name)
     return read_table(spark, url, "market_orderbooks", markets.schema)
+
+
+# ------------------------------------------------------------ reference SQL
+
+# The merged rollups must equal the full rollups, so their reference SQL is the full rollups' SQL.
+MERGED_HOURLY_ROLLUPS_SQL = HOURLY_VOLUME_SQL
+MERGED_DAILY_ROLLUPS_SQL = DAILY_VOLUME_SQL
+
+# partitioned_fill_tables as DuckDB SQL: the fills with their UTC month.
+PARTITIONED_FILL_TABLES_SQL = FILLS_WITH_SQL + """
+SELECT *, strftime(timezone('UTC', "timestamp"), '%Y%m') AS month FROM fills
+"""
+
+# partitioned_rollup_tables as DuckDB SQL: the hourly rollup with the UTC month of its hour.
+PARTITIONED_ROLLUP_TABLES_SQL = f"""
+SELECT *, strftime(timezone('UTC', hour), '%Y%m') AS month FROM ({HOURLY_VOLUME_SQL})
+"""

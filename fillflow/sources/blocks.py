@@ -56,3 +56,14 @@ def flatten_block_logs(blocks: DataFrame) -> DataFrame:
     rows; a distinct over the flat rows removes them with a hash aggregate.
     """
     return block_logs(blocks).distinct()
+
+
+# flatten_block_logs as DuckDB SQL.
+FLATTEN_BLOCK_LOGS_SQL = """WITH tx AS (SELECT number, hash, timestamp_seconds, unnest(transaction_traces) AS t FROM blocks),
+calls AS (SELECT number, hash, timestamp_seconds, t.hash AS tx_hash, unnest(t.calls) AS c FROM tx),
+lg AS (SELECT number, hash, timestamp_seconds, tx_hash, unnest(c.logs) AS l FROM calls)
+SELECT DISTINCT number AS block_number, lower(hex(hash)) AS block_hash, to_timestamp(timestamp_seconds) AS "timestamp",
+       lower(hex(tx_hash)) AS transaction_hash, l.ordinal AS ordinal, lower(hex(l.address)) AS address,
+       list_transform(l.topics, lambda x: lower(hex(x))) AS topics, coalesce(lower(hex(l.data)), '') AS data
+FROM lg
+"""
