@@ -91,13 +91,11 @@ def trader_changes(fills: DataFrame) -> DataFrame:
 def global_changes(headers: DataFrame, fills: DataFrame) -> DataFrame:
     """Per header block, an ``update`` on ``global_stats`` (all zeros for a block without fills)."""
     dense = block_stats_dense(headers, fills)
-    sums = fills.groupBy("block_number").agg(
-        F.sum("taker_amount_filled").alias("_v"), F.count(F.lit(1)).alias("_n"))
-    exact = dense.join(sums, "block_number", "left")
     values = {c: as_text(F.col(c)) for c in SERVING_GLOBAL_FIELDS}
-    values["average_trade_size"] = F.when(
-        F.col("_n").isNull(), F.lit("0")).otherwise(plain_text_of_text(Ratio(F.col("_v"), F.col("_n")).text()))
-    return exact.select(
+    n = F.col("trades_quantity")
+    values["average_trade_size"] = F.when(n == 0, F.lit("0")).otherwise(
+        plain_text_of_text(Ratio(F.col("collateral_volume"), n).text()))
+    return dense.select(
         "block_number", F.lit(0).cast("bigint").alias("ordinal"), F.col("last_updated").alias("timestamp"),
         F.lit("global_stats").alias("table_name"), F.lit("global").alias("pk"),
         F.lit("update").alias("operation"), _fields_map(values).alias("fields"),
