@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fillflow.llm.words import distinct_by_row, shingle_hashes, text_bytes, text_slices, word_hashes
 
-KERNEL_FEATURES, KERNEL_WIDTH, RIDGE, BINS = 256, 3.0, 1.0, 512
+KERNEL_FEATURES, KERNEL_WIDTH, RIDGE, BINS = 512, 5.0, 0.01, 512
 STATISTICS = 15
 
 _KINDS = np.full(256, 7, np.uint8)  # 7: symbols
