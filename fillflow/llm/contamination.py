@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillflow.llm.filters import HashFilter, filter_of
 from fillflow.llm.words import distinct_by_row, mix64, shingle_hashes, text_slices
 
 #: An item that lies in a window has at least a fifth of its similarity, so it shares one of the hashes but for 1 case in 700.
 HASHES = 32
 SMALLEST = 4
-#: Size of the filters that tell scanning tasks which hashes occur in items. They have this size for any number of items.
-FILTER_BITS = 1 << 23
 THRESHOLD = 0.8
 
 _SEEDS = mix64(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -40,10 +39,6 @@ def _key(value: np.ndarray, number: int, size_class: int) -> np.ndarray:
     return mix64(value + np.uint64(number * 64 + size_class)).astype(np.int64)
 
 
-def _bits(keys: np.ndarray) -> np.ndarray:
-    return (keys.astype(np.uint64) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
 def item_shingles(items: DataFrame) -> DataFrame:
     """One row per item with its distinct ``shingles``, ``size_class`` and MinHash ``keys``; items without words are left out."""
 
@@ -68,33 +63,17 @@ def item_shingles(items: DataFrame) -> DataFrame:
     return items.select("item_id", "text").mapInArrow(run, "item_id long, size_class long, shingles array<long>, keys array<long>")
 
 
-def _filter_of(df: DataFrame, column: str) -> np.ndarray:
-    """A fixed-size bit set of the hashes in an array column, joined from one per partition."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(FILTER_BITS, bool)
-        for batch in batches:
-            seen[_bits(batch.column(0).flatten().to_numpy())] = True
-        yield pa.RecordBatch.from_pydict({"bits": [np.packbits(seen).tobytes()]})
-
-    parts = df.select(column).coalesce(8).mapInArrow(run, "bits binary").toLocalIterator()
-    total = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part in parts:
-        total |= np.frombuffer(part["bits"], np.uint8)
-    return np.unpackbits(total).astype(bool)
-
-
 def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Pairs of document and test item (``doc_id``, ``item_id``, ``containment``) that share enough.
 
     ``containment`` is the share of the item's distinct five-word runs found anywhere in the
     document. Null and empty texts match nothing; texts of under five words count as one run;
-    repeated rows give each pair once. Columns other than ids and texts are left out.
+    repeated rows give each pair once. Rows without an id and other columns are left out.
     """
     known = item_shingles(items.filter("item_id is not null")).checkpoint()
     classes = sorted(r["size_class"] for r in known.select("size_class").distinct().collect())
-    sizes = (_filter_of(known, "keys"), _filter_of(known, "shingles"))
-    shared = docs.sparkSession.sparkContext.broadcast(sizes)
+    filters = (filter_of(known, "keys"), filter_of(known, "shingles"))
+    shared = docs.sparkSession.sparkContext.broadcast(filters)  # of a fixed size
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_keys, in_shingles = shared.value
@@ -111,7 +90,7 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD
                 found = []
                 for i in hits:
                     part = values[starts[i] : starts[i + 1]].astype(np.int64)
-                    found.append(np.unique(part[in_shingles[_bits(part)]]))
+                    found.append(np.unique(part[in_shingles.has(part)]))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": batch.column("doc_id").take(pa.array(row + hits)),
@@ -120,7 +99,7 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD
                     }
                 )
 
-    hits = docs.select("doc_id", "text").mapInArrow(search, "doc_id long, keys array<long>, found array<long>").checkpoint()
+    hits = docs.select("doc_id", "text").filter("doc_id is not null").mapInArrow(search, "doc_id long, keys array<long>, found array<long>").checkpoint()
     by_key = known.select("item_id", F.explode("keys").alias("key"))
     pairs = hits.select("doc_id", F.explode("keys").alias("key")).join(by_key, "key").select("doc_id", "item_id").distinct()
     shares = F.size(F.array_intersect("found", "shingles")) / F.size("shingles")
@@ -128,7 +107,7 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD
     return checked.groupBy("doc_id", "item_id").agg(F.max(shares).alias("containment")).filter(F.col("containment") >= threshold)
 
 
-def _window_keys(values: np.ndarray, starts: np.ndarray, classes: list[int], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _window_keys(values: np.ndarray, starts: np.ndarray, classes: list[int], known: HashFilter) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all windows that some item may share, with the row each is from."""
     owners, keys = [], []
     counts = np.diff(starts)
@@ -145,7 +124,7 @@ def _window_keys(values: np.ndarray, starts: np.ndarray, classes: list[int], kno
                 wide = low.copy()
                 wide[:-1] = np.where(of[1:] == of[:-1], np.minimum(low[1:], low[:-1]), low[:-1])
                 key = _key(wide, number, size_class)
-                hit = known[_bits(key)]
+                hit = known.has(key)
                 owners.append(of[hit])
                 keys.append(key[hit])
             first = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))

@@ -178,8 +178,9 @@ def linked_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFram
     reachable) and ``kept`` (true for that smallest). A vector links with nothing if its label or
     itself is null, if it is zero or empty, or holds a null or non-finite component; vectors of
     different length never link. Repeated rows with one id count as vectors of their own and get a
-    row each. Other columns are left out.
+    row each. Rows without an id and other columns are left out.
     """
+    vectors = vectors.filter("vec_id is not null")
     e = F.col("embedding")
     valid = F.forall(e, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(e, lambda x: x != 0) & F.col("label").isNotNull()
     usable = vectors.filter(valid).select("vec_id", e.cast("array<double>").alias("embedding"), "label", F.size(e).alias("size"))

@@ -98,6 +98,17 @@ def mix_sources(
     return rows.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
+def whole_copies(mixed: DataFrame, seed: int = 7) -> DataFrame:
+    """``doc_id`` and ``copies`` of the documents to use when none may be cut.
+
+    A part of a document becomes a whole one with the chance of its share, drawn from the seed, so
+    sources keep their targets on average. Documents with no copy are left out.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.lit("part"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
+    copies = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + draw).cast("int")
+    return mixed.select("doc_id", copies.alias("copies")).filter("copies > 0")
+
+
 def mixed_documents(spark, folder: str) -> DataFrame:
     """All documents mixed at weights 3, 1, 2 over the sources, to one and a half times their words."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

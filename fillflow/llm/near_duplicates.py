@@ -146,9 +146,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     Returns ``doc_id``, ``group_id`` (the smallest ``doc_id`` in the group), ``group_size`` and
     ``kept`` (true for that smallest). Documents with the same set of runs are one node, so copies
-    cost no comparisons. Null texts and texts without words are groups of their own; a repeated row
-    gets one row in the result; other columns are left out.
+    cost no comparisons. Null texts and texts without words are groups of their own; a repeated id
+    gets one row in the result; rows without an id and other columns are left out.
     """
+    docs = docs.select("doc_id", "text").filter("doc_id is not null")
     signed = signatures(docs).checkpoint()
     nodes = signed.groupBy(F.col("shape").alias("node")).agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")).checkpoint()
     keys = nodes.select("node", F.explode("bands").alias("band"))
