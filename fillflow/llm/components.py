@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id: ``id`` and ``component``, from long pairs ``a``, ``b``.
 
-    In every round an id takes the smallest label among its neighbours, hands it to the id that
-    labelled it before, and follows its label one step on, so chains halve. Minima combine before
-    the shuffle, and joins read checkpointed tables that adaptive execution can split at hot ids.
-    Links with a null and links of an id with itself are ignored.
+    In every round an id takes the smallest label among its neighbours and the id that labels it,
+    and hands it on to that id too, so groups merge whole and chains shorten fast. Minima combine
+    before the shuffle, and the join over links reads checkpointed tables on both sides, so adaptive
+    execution can split it at hot ids. Links with a null and links of an id with itself are ignored.
     """
     pairs = links.select("a", "b").filter("a != b")
     pairs = pairs.union(pairs.select("b", "a")).distinct().checkpoint()
@@ -23,9 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == total:
             return labels
         total = now
-        ahead = labels.select(F.col("id").alias("component"), F.col("component").alias("next"))
-        jumped = labels.join(ahead, "component").select("id", "component", "next")
-        heard = pairs.join(jumped.select(F.col("id").alias("b"), "next"), "b").groupBy(F.col("a").alias("id")).agg(F.min("next").alias("heard"))
-        told = jumped.join(heard, "id").select("id", "component", F.least("next", "heard").alias("low"))
-        offers = told.select("id", "low").union(told.select("component", "low"))
+        near = pairs.union(labels.select("id", "component")).join(labels.select(F.col("id").alias("b"), F.col("component").alias("low")), "b")
+        heard = near.groupBy(F.col("a").alias("id")).agg(F.min("low").alias("low")).join(labels, "id")
+        offers = heard.select("id", "low").union(heard.select("component", "low"))
         labels = offers.groupBy("id").agg(F.min("low").alias("component")).checkpoint()
