@@ -39,7 +39,12 @@ def filter_of(df: DataFrame, column: str, bits: int = 1 << 23) -> HashFilter:
             part.add(batch.column(0).flatten().to_numpy())
         yield pa.RecordBatch.from_pydict({"bits": [part.packed.tobytes()]})
 
+    return joined(df.select(column).mapInArrow(run, "bits binary"), bits)
+
+
+def joined(parts: DataFrame, bits: int) -> HashFilter:
+    """One filter from the packed ``bits`` of many."""
     whole = HashFilter(bits)
-    parts = df.select(column).mapInArrow(run, "bits binary").rdd.map(lambda r: np.frombuffer(r["bits"], np.uint8))
-    whole.packed = parts.treeReduce(np.bitwise_or)
+    packed = parts.rdd.map(lambda r: np.frombuffer(r["bits"], np.uint8))
+    whole.packed = packed.treeAggregate(whole.packed, np.bitwise_or, np.bitwise_or)
     return whole
