@@ -19,7 +19,7 @@ RATIO = "decimal(38,18)"
 
 _RATIO_INT_LIMIT = 10**20  # decimal(38,18) holds values below 10**20
 _DIVISOR_LIMIT = 10**29  # two 9-digit steps need remainder * 10**9 < 10**38
-_QUOTIENT_LIMIT = 10**32  # an exact decimal(38,0) quotient passes through decimal(38,6)
+_SHORT_DIVISOR = 10**9  # from here on a quotient is below 10**29 and passes through decimal(38,6)
 _STEP = 10**9
 
 
@@ -32,6 +32,34 @@ def _floor_div(a: Column, b: Column) -> Column:
     return ((a - a % b) / b).cast(AMOUNT)
 
 
+def _short_div(a: Column, b: Column) -> Column:
+    """floor(a / b) for a divisor below 10**9, in two parts of 19 digits."""
+    half = _dec(10**19)
+    top = _floor_div(a, half)
+    rest = ((top % b) * half + a % half).cast(AMOUNT)
+    return (_floor_div(top, b) * half + _floor_div(rest, b)).cast(AMOUNT)
+
+
+def _digits(remainder: Column, b: Column) -> Column:
+    """18 fractional digits of remainder / b, half up, for any divisor: one digit at a time.
+
+    The next digit is how many tenths of ``b`` fit; tenths are built from ``b``'s own quotient and
+    remainder by ten, so nothing exceeds 38 digits.
+    """
+    tenth, last = _short_div(b, _dec(10)), (b % _dec(10)).cast("int")
+
+    def step(acc: Column, _: Column) -> Column:
+        r = acc["r"]
+        fits = [(r >= (tenth * _dec(k) + F.ceil(last * k / F.lit(10)).cast(AMOUNT)).cast(AMOUNT)).cast("int") for k in range(1, 10)]
+        digit = sum(fits[1:], fits[0])
+        over = F.ceil(last * digit / F.lit(10)).cast("int")
+        left = (r - tenth * digit.cast("decimal(1,0)") - over).cast(AMOUNT) * _dec(10) + (over * 10 - last * digit)
+        return F.struct(left.alias("r"), (acc["d"] * 10 + digit).cast("bigint").alias("d"))
+
+    start = F.struct(remainder.cast(AMOUNT).alias("r"), F.lit(0).cast("bigint").alias("d"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(18)), start, step, lambda acc: acc["d"] + (acc["r"] >= b - acc["r"]).cast("int"))
+
+
 def _out_of_line(expr: Column, type_name: str) -> Column:
     """``expr`` evaluated behind a one-element ``aggregate``.
 
@@ -55,30 +83,17 @@ class Ratio:
         self._a, self._b = a, b
         zero = b == 0
         safe_b = F.when(zero, _dec(1)).otherwise(b)
-        guarded_b = F.when(
-            safe_b >= _dec(_DIVISOR_LIMIT),
-            F.raise_error(F.concat(
-                F.lit("divisor of 10^29 or more is not supported: "), b.cast("string"))
-            ).cast(AMOUNT),
-        ).otherwise(safe_b)
-        a_top = _floor_div(a, _dec(_QUOTIENT_LIMIT))
-        guarded_a = F.when(
-            a_top >= guarded_b,
-            F.raise_error(F.concat(
-                F.lit("quotient of 10^32 or more is not supported: "), a.cast("string"),
-                F.lit(" / "), b.cast("string"))
-            ).cast(AMOUNT),
-        ).otherwise(a)
-        r0 = guarded_a % guarded_b
-        whole = _floor_div(guarded_a, guarded_b)
+        r0 = a % safe_b
+        whole = F.when(safe_b < _dec(_SHORT_DIVISOR), _short_div(a, safe_b)).otherwise(_floor_div(a, safe_b))
         x1 = r0 * _dec(_STEP)
-        d1 = _floor_div(x1, guarded_b)
-        r1 = x1 % guarded_b
+        d1 = _floor_div(x1, safe_b)
+        r1 = x1 % safe_b
         x2 = r1 * _dec(_STEP)
-        d2 = _floor_div(x2, guarded_b)
-        r2 = x2 % guarded_b
-        up = F.when(r2 * _dec(2) >= guarded_b, F.lit(1)).otherwise(F.lit(0))
-        frac = d1.cast("bigint") * F.lit(_STEP) + d2.cast("bigint") + up
+        d2 = _floor_div(x2, safe_b)
+        r2 = x2 % safe_b
+        up = F.when(r2 * _dec(2) >= safe_b, F.lit(1)).otherwise(F.lit(0))
+        steps = d1.cast("bigint") * F.lit(_STEP) + d2.cast("bigint") + up
+        frac = F.when(safe_b >= _dec(_DIVISOR_LIMIT), _digits(r0, safe_b)).otherwise(steps)
         carry = frac >= F.lit(10**18)
         self.whole = F.when(zero, _dec(0).cast(AMOUNT)).when(carry, (whole + _dec(1)).cast(AMOUNT)).otherwise(whole)
         self.frac = F.when(zero, F.lit(0).cast("bigint")).when(carry, F.lit(0).cast("bigint")).otherwise(frac)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillflow.functions.buckets import SECONDS_PER_DAY, hour_start, in_trailing_window, instant
-from fillflow.functions.decimals import AMOUNT
+from fillflow.functions.decimals import AMOUNT, ratio
 from fillflow.operators.rollups import token_legs, unit_price
 
 MONEY = "decimal(38,6)"
@@ -62,7 +62,7 @@ def last_prices(fills: DataFrame) -> DataFrame:
 
 
 def _avg(amount: F.Column, quantity: F.Column) -> F.Column:
-    return F.when(quantity > 0, (amount.cast("decimal(38,0)") / quantity.cast("decimal(38,0)")).cast("decimal(38,18)"))
+    return F.when(quantity > 0, ratio(amount, quantity))
 
 
 def trader_positions_pnl(fills: DataFrame) -> DataFrame:

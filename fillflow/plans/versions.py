@@ -57,7 +57,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest complete version folder of the store at ``root``, or None."""
     done = [name for name in _children(spark, root)
             if name.startswith("v") and exists(spark, f"{root}/{name}/{MARKER}")]
-    return f"{root}/{max(done)}" if done else None
+    return f"{root}/{max(done, key=lambda name: int(name[1:]))}" if done else None
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
@@ -98,10 +98,3 @@ def fold(spark: SparkSession, root: str, batch_id: str,
     _touch(spark, f"{target}/{MARKER}")
     return target
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal, getcontext
 import pytest
 from pyspark.sql import functions as F
 
+from fillflow.functions.decimals import Ratio
 from fillflow.functions import decimals as D
 from fillflow.functions import hexcodec as H
 
@@ -72,3 +73,12 @@ def test_scaled_and_plain_text(spark):
 def test_bare_hex(spark):
     df = spark.createDataFrame([("0xABcd",), ("abcd",), ("0XFF",), (None,)], "h string")
     assert [r.b for r in df.select(H.bare_hex(F.col("h")).alias("b")).collect()] == ["abcd", "abcd", "ff", None]
+
+
+def test_ratio_of_the_largest_amounts(spark):
+    top = 10**38 - 1
+    pairs = [(10**30, 2 * 10**29), (top, 1), (top, 3), (1, top), (10**37, top), (top - 1, top), (2 * 10**37, 3 * 10**37)]
+    df = spark.createDataFrame([(Decimal(a), Decimal(b)) for a, b in pairs], "a decimal(38,0), b decimal(38,0)")
+    for (a, b), row in zip(pairs, df.select(Ratio(F.col("a"), F.col("b")).text().alias("t")).collect()):
+        units = (2 * a * 10**18 + b) // (2 * b)
+        assert row.t == f"{units // 10**18}.{units % 10**18:018d}"
