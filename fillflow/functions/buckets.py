@@ -46,8 +46,15 @@ def instant(value) -> Column:
     return F.timestamp_seconds(F.lit(int(value.timestamp())))
 
 
-def in_trailing_window(ts: Column, as_of, seconds: int) -> Column:
-    """``ts`` lies in ``(as_of - seconds, as_of]``; never true for NULL."""
+def trailing_bounds(ts: Column, as_of, seconds: int) -> Column:
+    """``ts``, cut to whole seconds, lies in ``(as_of - seconds, as_of]``; NULL for NULL.
+
+    Plain comparisons with constants, so as a filter both bounds reach the Parquet scan.
+    """
     end = F.unix_seconds(instant(as_of))
-    secs = F.unix_seconds(ts)
-    return F.coalesce((secs > end - F.lit(seconds)) & (secs <= end), F.lit(False))
+    return (ts >= F.timestamp_seconds(end - F.lit(seconds - 1))) & (ts < F.timestamp_seconds(end + F.lit(1)))
+
+
+def in_trailing_window(ts: Column, as_of, seconds: int) -> Column:
+    """``trailing_bounds`` as a flag that is false for NULL."""
+    return F.coalesce(trailing_bounds(ts, as_of, seconds), F.lit(False))

@@ -134,6 +134,35 @@ def scaled(amount: Column, decimals: int = 18) -> Column:
     return F.coalesce(text.try_cast(RATIO), F.lit(0).cast(RATIO))
 
 
+def ratio_parts(value: Column) -> tuple[Column, Column]:
+    """A non-negative ``decimal(38,18)`` as its whole part and its fraction in units of 10**-18.
+
+    Both are typed so that sums over 10**10 rows and more still fit 38 digits.
+    """
+    rest = (value % _dec(1)).cast("decimal(18,18)") * _dec(10**18)
+    return F.floor(value).cast("decimal(28,0)"), rest.cast("decimal(28,0)")
+
+
+def mean_of_parts(whole_sum: Column, rest_sum: Column, count: Column) -> Column:
+    """The mean of ``count`` ratios from the sums of their :func:`ratio_parts`, half up at 18 places."""
+    n, unit = count.cast("decimal(20,0)"), _dec(10**18)
+    left = (whole_sum % n).cast("decimal(20,0)")
+    low = (left * unit + rest_sum).cast(AMOUNT)
+    up = F.when((low % n) * _dec(2) >= n, _dec(1)).otherwise(_dec(0))
+    units = _floor_div(whole_sum.cast(AMOUNT), n).cast("decimal(20,0)") * unit + _floor_div(low, n) + up
+    return F.when(whole_sum.isNotNull(), scaled(units.cast(AMOUNT)))
+
+
+def ratio_difference(a: Column, b: Column) -> Column:
+    """``a - b`` of two non-negative ``decimal(38,18)`` values, exact; NULL when either is NULL."""
+    def units(value: Column) -> Column:
+        whole, rest = ratio_parts(value)
+        return (whole.cast("decimal(20,0)") * _dec(10**18) + rest).cast(AMOUNT)
+
+    difference = (units(a) - units(b)).cast(AMOUNT)
+    return F.when(difference.isNotNull(), scaled(difference))
+
+
 def plain_text(value: Column) -> Column:
     """Decimal text in plain notation, trailing fractional zeros and a bare point dropped.
 

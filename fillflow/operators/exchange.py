@@ -11,7 +11,7 @@ broadcasts a side whose estimated size is below
 ``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution re-checks the
 real size at run time, so the log table is never shuffled for them while a
 lookup table that grew large would fall back to a shuffle join. Repeated logs are removed once,
-after the address filter has dropped every non-exchange log.
+after both lookups have dropped every log that is not needed.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ ADDRESS_FIELDS = ["maker", "taker", "taker_order_maker"]
 ID_FIELDS = ["maker_asset_id", "taker_asset_id", "token_id"]
 AMOUNT_FIELDS = ["maker_amount_filled", "taker_amount_filled", "fee"]
 CODE_FIELDS = ["side"]
+WORD_FIELDS = HASH_FIELDS + ADDRESS_FIELDS + ID_FIELDS + AMOUNT_FIELDS + CODE_FIELDS
 
 DECODED_COLUMNS = [
     "block_number", "ordinal", "transaction_hash", "timestamp", "exchange", "version",
@@ -91,6 +92,16 @@ def exchange_logs(logs: DataFrame, contracts: DataFrame) -> DataFrame:
     return tagged.where(F.col("block_number") >= F.col("first_block")).select(*LOG_COLUMNS, "exchange", "version")
 
 
+def _field_slots() -> F.Column:
+    """Where a layout keeps each known field: n for topic n, -n for data word n, NULL if absent."""
+    def slot(name: str) -> F.Column:
+        topic = F.array_position(F.col("topic_fields"), name).cast("int")
+        data = F.array_position(F.col("data_fields"), name).cast("int")
+        return F.when(topic > 0, topic).when(data > 0, -data)
+
+    return F.struct(*[slot(f).alias(f) for f in WORD_FIELDS]).alias("slots")
+
+
 def classified_exchange_logs(logs: DataFrame, contracts: DataFrame, layouts: DataFrame,
                              dedupe: bool = True) -> DataFrame:
     """Exchange logs with their layout (if any) and ``reason`` (NULL when decodable).
@@ -102,7 +113,7 @@ def classified_exchange_logs(logs: DataFrame, contracts: DataFrame, layouts: Dat
     lookup = layouts.select(
         "version",
         bare_hex(F.col("topic0")).alias("_topic0"),
-        "event", "topic_count", "data_words", "topic_fields", "data_fields",
+        "event", "topic_count", "data_words", _field_slots(),
     )
     tagged = tagged_exchange_logs(logs, contracts, dedupe).withColumn("_topic0", F.get(F.col("topics"), 0))
     joined = tagged.join(lookup, ["version", "_topic0"], "left")
@@ -119,21 +130,22 @@ def classified_exchange_logs(logs: DataFrame, contracts: DataFrame, layouts: Dat
 
 def _field_hex(name: str):
     """The hex word of field ``name``: a topic after topic 0, or a data word."""
-    topic_pos = F.array_position(F.col("topic_fields"), name).cast("int")
-    data_pos = F.array_position(F.col("data_fields"), name).cast("int")
-    from_topic = F.get(F.col("topics"), F.when(topic_pos > 0, topic_pos))
-    from_data = word(F.col("data"), data_pos - 1)
-    return F.coalesce(from_topic, from_data)
+    slot = F.col(f"slots.{name}")
+    return F.when(slot > 0, F.get(F.col("topics"), slot)).when(slot < 0, word(F.col("data"), -slot - 1))
 
 
-def decode(classified: DataFrame) -> DataFrame:
-    """Split decodable exchange logs into one typed column per known field name."""
+def decode(classified: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Split decodable exchange logs into one typed column per known field name.
+
+    ``dedupe`` removes repeated logs here, where only the fields of decodable logs are left to shuffle.
+    """
     ok = classified.where(F.col("reason").isNull())
-    fields = HASH_FIELDS + ADDRESS_FIELDS + ID_FIELDS + AMOUNT_FIELDS + CODE_FIELDS
     words = ok.select(
         "block_number", "ordinal", "transaction_hash", "timestamp", "exchange", "version", "event",
-        *[_field_hex(f).alias(f"_w_{f}") for f in fields],
+        *[_field_hex(f).alias(f"_w_{f}") for f in WORD_FIELDS],
     )
+    if dedupe:
+        words = words.distinct()
     where = F.concat(F.lit(" at block "), F.col("block_number").cast("string"),
                      F.lit(" ordinal "), F.col("ordinal").cast("string"))
     out = {}
@@ -154,7 +166,7 @@ def decode(classified: DataFrame) -> DataFrame:
 
 def decoded_logs(logs: DataFrame, contracts: DataFrame, layouts: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every exchange log that fits a layout of its contract's version, as one wide typed row."""
-    return decode(classified_exchange_logs(logs, contracts, layouts, dedupe))
+    return decode(classified_exchange_logs(logs, contracts, layouts, dedupe=False), dedupe)
 
 
 def rejected_exchange_logs(logs: DataFrame, contracts: DataFrame, layouts: DataFrame) -> DataFrame:

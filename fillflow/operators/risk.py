@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillflow.functions.buckets import SECONDS_PER_DAY, hour_start, in_trailing_window, instant
+from fillflow.functions.buckets import SECONDS_PER_DAY, hour_start, in_trailing_window, instant, trailing_bounds
 from fillflow.functions.decimals import AMOUNT, ratio
 from fillflow.operators.rollups import token_legs, unit_price
 
@@ -148,18 +148,19 @@ def market_alerts(fills: DataFrame, as_of) -> DataFrame:
     average unit price on the two exchanges differs by at least 2% (an
     arbitrage opportunity). ``buy_pressure`` / ``sell_pressure``: collateral
     volume of buys and sells differs by at least half their total.
+
+    Only the seven days to ``as_of`` are read: a token without a trade in the six days before the
+    last one has no earlier price, hence no ``price_move``.
     """
     end = F.unix_seconds(instant(as_of))
-    counted = token_legs(fills).where(
-        F.col("timestamp").isNotNull() & (F.unix_seconds(F.col("timestamp")) <= end)
-    ).withColumn("unit_price", unit_price(F.col("collateral"), F.col("tokens")))
+    week = token_legs(fills.where(trailing_bounds(F.col("timestamp"), as_of, 7 * SECONDS_PER_DAY)))
+    priced = week.withColumn("unit_price", unit_price(F.col("collateral"), F.col("tokens")))
     day = in_trailing_window(F.col("timestamp"), as_of, SECONDS_PER_DAY)
-    week = in_trailing_window(F.col("timestamp"), as_of, 7 * SECONDS_PER_DAY)
     earlier = F.unix_seconds(F.col("timestamp")) <= end - F.lit(SECONDS_PER_DAY)
     order = F.struct("block_number", "ordinal")
     price = F.col("unit_price").cast("double")
     volume = F.col("collateral").cast("double")
-    per_token = counted.where(week).groupBy("token_id").agg(
+    per_token = priced.groupBy("token_id").agg(
         F.max_by(price, order).alias("price_now"),
         F.max_by(price, F.when(earlier, order)).alias("price_before"),
         F.sum(F.when(day, volume)).alias("volume_24h"),

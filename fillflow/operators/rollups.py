@@ -3,19 +3,17 @@
 All rollups are plain ``groupBy().agg()`` jobs: partial aggregation runs before
 the shuffle, so the collateral market ``0`` (every buy lands there) reaches
 the exchange as one partial row per task and bucket. Daily rows also keep the
-exact sum of prices (``price_sum``) so partial rollups fold into stored ones
+exact sum of prices (whole parts and fractions apart) so partial rollups fold into stored ones
 without rereading fills and averages stay exact.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillflow.functions.buckets import hour_start, instant, utc_date
-from fillflow.functions.decimals import AMOUNT, Ratio, scaled
+from fillflow.functions.buckets import SECONDS_PER_HOUR, hour_start, instant, utc_date
+from fillflow.functions.decimals import AMOUNT, Ratio, mean_of_parts, ratio_parts, scaled
 from fillflow.operators.fills import DECODED_FILLS_SQL, FILLS_WITH_SQL
 from fillflow.functions.duck_sql import average as duck_average, ratio as duck_ratio
 
@@ -35,21 +33,16 @@ TOKEN_DAILY_COLUMNS = [
     "token_volume", "total_fees", "avg_price", "high_price", "low_price",
 ]
 
-_UNITS = Decimal(10**18)
-
-
 def _when_amount(flag, amount):
     return F.when(flag, amount).otherwise(F.lit(0).cast(AMOUNT))
 
 
-def average_price(price_sum: F.Column, count: F.Column) -> F.Column:
-    """``price_sum / count`` rounded half up at 18 places, as ``decimal(38,18)``."""
-    units = (price_sum * F.lit(_UNITS)).cast(AMOUNT)
-    n = count.cast(AMOUNT)
-    rest = units % n
-    whole = ((units - rest) / n).cast(AMOUNT)
-    up = F.when(rest * F.lit(Decimal(2)) >= n, F.lit(Decimal(1))).otherwise(F.lit(Decimal(0)))
-    return scaled((whole + up).cast(AMOUNT))
+PRICE_SUMS = ["price_whole_sum", "price_rest_sum"]
+
+
+def average_price() -> F.Column:
+    """The mean price of a rollup row from its exact price sums and its trade count."""
+    return mean_of_parts(*[F.col(c) for c in PRICE_SUMS], F.col("trades_count"))
 
 
 def _market_measures():
@@ -65,7 +58,7 @@ def _market_measures():
 
 def _price_measures(price: F.Column):
     return [
-        F.sum(price).alias("price_sum"),
+        *[F.sum(part).alias(name) for part, name in zip(ratio_parts(price), PRICE_SUMS)],
         F.max(price).alias("high_price"),
         F.min(price).alias("low_price"),
     ]
@@ -82,7 +75,7 @@ def hourly_volume(fills: DataFrame) -> DataFrame:
 
 
 def daily_partials(fills: DataFrame) -> DataFrame:
-    """Daily market rows with ``price_sum`` kept, so that they merge exactly."""
+    """Daily market rows with the price sums kept, so that they merge exactly."""
     keyed = fills.select(
         utc_date(F.col("timestamp")).alias("date"),
         F.col("maker_asset_id").alias("market_id"),
@@ -93,7 +86,7 @@ def daily_partials(fills: DataFrame) -> DataFrame:
 
 def finish_daily(partials: DataFrame) -> DataFrame:
     """Daily rows with ``avg_price`` from the exact price sum and count."""
-    return partials.withColumn("avg_price", average_price(F.col("price_sum"), F.col("trades_count"))).select(*DAILY_COLUMNS)
+    return partials.withColumn("avg_price", average_price()).select(*DAILY_COLUMNS)
 
 
 def daily_volume(fills: DataFrame) -> DataFrame:
@@ -195,7 +188,7 @@ def token_daily_volume(fills: DataFrame) -> DataFrame:
         unit_price(F.col("collateral"), F.col("tokens")).alias("unit_price"),
     )
     agg = legs.groupBy("date", "token_id").agg(*_token_measures(), *_price_measures(F.col("unit_price")))
-    return agg.withColumn("avg_price", average_price(F.col("price_sum"), F.col("trades_count"))).select(*TOKEN_DAILY_COLUMNS)
+    return agg.withColumn("avg_price", average_price()).select(*TOKEN_DAILY_COLUMNS)
 
 
 # ------------------------------------------------------------ activity
@@ -233,6 +226,17 @@ FROM per_day
 """
 
 
+def fills_for_hours(fills: DataFrame, as_of, seconds: int) -> DataFrame:
+    """The fills that hourly buckets starting within ``seconds`` before ``as_of`` can hold.
+
+    Plain comparisons on the stored timestamp, so a report over a day or a week skips the rest of
+    the history at the scan.
+    """
+    end = F.unix_seconds(instant(as_of))
+    return fills.where((F.col("timestamp") >= F.timestamp_seconds(end - F.lit(seconds)))
+                       & (F.col("timestamp") < F.timestamp_seconds(end + F.lit(SECONDS_PER_HOUR))))
+
+
 def hourly_trend(hourly: DataFrame, as_of) -> DataFrame:
     """Platform volume and trades per hour of the seven days before ``as_of``, oldest first."""
     end = instant(as_of)

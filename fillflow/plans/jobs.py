@@ -235,12 +235,12 @@ def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_trend(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Platform volume and trades per hour of the week before ``as_of``."""
-    return ru.hourly_trend(ru.hourly_volume(fills_of(spark, folder)), as_of)
+    return ru.hourly_trend(ru.hourly_volume(ru.fills_for_hours(fills_of(spark, folder), as_of, 7 * 86_400)), as_of)
 
 
 def top_markets_24h(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF, n: int = 10) -> DataFrame:
     """The markets that traded most in the 24 hours before ``as_of``, from raw logs via the hourly rollup."""
-    return ru.top_markets_24h(ru.hourly_volume(fills_of(spark, folder)), as_of, n)
+    return ru.top_markets_24h(ru.hourly_volume(ru.fills_for_hours(fills_of(spark, folder), as_of, 86_400)), as_of, n)
 
 
 # ------------------------------------------------------------- reports
@@ -322,9 +322,9 @@ def new_entrants_24h(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF
     return tt.new_entrants_24h(shared_fills(spark, folder), as_of)
 
 
-def analytics_snapshot(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """Top markets, top traders and platform totals in one record."""
-    return tt.analytics_snapshot(shared_fills(spark, folder), n)
+def analytics_snapshot(spark: SparkSession, folder: str, n: int = 10, as_of_block: int | None = None) -> DataFrame:
+    """Top markets, top traders and platform totals in one record, up to ``as_of_block`` if given."""
+    return tt.analytics_snapshot(shared_fills(spark, folder), n, as_of_block)
 
 
 def market_analytics_table(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:

@@ -11,17 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillflow.functions.buckets import month_of, month_of_date, instant
+from fillflow.functions.buckets import month_of, month_of_date
 from fillflow.operators import reports as rp
 from fillflow.operators import rollups as ru
 from fillflow.operators import state as st
 from fillflow.operators import totals as tt
-from fillflow.operators.fills import ingest_fills
 from fillflow.plans import versions
-from fillflow.plans.jobs import REPORT_AS_OF, V2_FIRST_BLOCK, fills_of
+from fillflow.plans.jobs import REPORT_AS_OF, V2_FIRST_BLOCK, fills_of, shared_fills
 from fillflow.schemas import FILL_COLUMNS
 from fillflow.session import new_work_dir
-from fillflow.sources.tables import Tables
 from fillflow.operators.fills import FILLS_WITH_SQL
 from fillflow.operators.rollups import DAILY_VOLUME_SQL, HOURLY_VOLUME_SQL
 
@@ -67,7 +65,7 @@ def write_rollup_by_month(rollup: DataFrame, bucket: str, month: F.Column, path:
 
 def partitioned_rollup_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the hourly and daily rollups by month, and read the hourly one back."""
-    fills = fills_of(spark, folder)
+    fills = shared_fills(spark, folder)
     root = new_work_dir(spark, "rollups_by_month")
     hourly_path = write_rollup_by_month(
         ru.hourly_volume(fills), "hour", month_of(F.col("hour")), f"{root}/hourly_volume", spark)
@@ -112,6 +110,11 @@ def fill_lookup_top_maker(spark: SparkSession, folder: str) -> DataFrame:
     return rp.fill_lookup(stored, maker=top.maker).select(*FILL_COLUMNS)
 
 
+def stored_fill_lookup(spark: SparkSession, path: str, **criteria) -> DataFrame:
+    """Fills of the stored table at ``path`` that equal every criterion, e.g. ``maker="0x..."``."""
+    return rp.fill_lookup(spark.read.parquet(path), **criteria).select(*FILL_COLUMNS)
+
+
 # ----------------------------------------------------------- incremental rollups
 
 
@@ -123,7 +126,7 @@ def _fold_hourly(previous: DataFrame | None, increment: DataFrame) -> DataFrame:
 
 def _fold_daily(previous: DataFrame | None, increment: DataFrame) -> DataFrame:
     rows = increment if previous is None else previous.unionByName(increment)
-    sums = ["trades_count", "buy_volume", "sell_volume", "total_volume", "total_fees", "price_sum"]
+    sums = ["trades_count", "buy_volume", "sell_volume", "total_volume", "total_fees", *ru.PRICE_SUMS]
     return rows.groupBy("date", "market_id").agg(
         *[F.sum(c).alias(c) for c in sums],
         F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"))
@@ -168,32 +171,34 @@ def merged_daily_rollups(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ analytics tables
 
 
-def reload_analytics(spark: SparkSession, store: str, rows: DataFrame, version: int) -> DataFrame:
-    """Append one load of analytics rows as ``version`` and return the current row per id."""
-    rows.withColumn("version", F.lit(version).cast("bigint")).write.mode("append").parquet(store)
+def reload_analytics(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
+    """Append one load of analytics rows as the store's next version and return the current row per id."""
+    last = spark.read.parquet(store).agg(F.max("version")).first()[0] if versions.exists(spark, store) else None
+    rows.withColumn("version", F.lit((last or 0) + 1).cast("bigint")).write.mode("append").parquet(store)
     stored = spark.read.parquet(store)
     return rp.latest_versions(stored, "id", ["version"]).drop("version")
 
 
-def _analytics(spark: SparkSession, folder: str, build, job: str, as_of: str) -> DataFrame:
-    rows = build(fills_of(spark, folder), as_of)
-    version = spark.range(1).select(F.unix_seconds(instant(as_of))).first()[0]
-    return reload_analytics(spark, new_work_dir(spark, job), rows, version)
+def _analytics(spark: SparkSession, folder: str, build, job: str, as_of: str, store: str | None) -> DataFrame:
+    return reload_analytics(spark, store or new_work_dir(spark, job), build(fills_of(spark, folder), as_of))
 
 
-def market_analytics_table(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Current rows of the analytical market table after a load at ``as_of``."""
-    return _analytics(spark, folder, tt.market_analytics_table, "market_analytics", as_of)
+def market_analytics_table(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
+                           store: str | None = None) -> DataFrame:
+    """Current rows of the analytical market table after a load at ``as_of`` into ``store`` (a new one unless given)."""
+    return _analytics(spark, folder, tt.market_analytics_table, "market_analytics", as_of, store)
 
 
-def trader_analytics_table(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Current rows of the analytical trader table after a load at ``as_of``."""
-    return _analytics(spark, folder, tt.trader_analytics_table, "trader_analytics", as_of)
+def trader_analytics_table(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
+                           store: str | None = None) -> DataFrame:
+    """Current rows of the analytical trader table after a load at ``as_of`` into ``store`` (a new one unless given)."""
+    return _analytics(spark, folder, tt.trader_analytics_table, "trader_analytics", as_of, store)
 
 
-def global_analytics_table(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """The current row of the analytical platform table after a load at ``as_of``."""
-    return _analytics(spark, folder, tt.global_analytics_table, "global_analytics", as_of)
+def global_analytics_table(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
+                           store: str | None = None) -> DataFrame:
+    """The current row of the analytical platform table after a load at ``as_of`` into ``store`` (a new one unless given)."""
+    return _analytics(spark, folder, tt.global_analytics_table, "global_analytics", as_of, store)
 
 
 # --------------------------------------------------------------------- JDBC
@@ -219,10 +224,16 @@ def _text_columns(df: DataFrame) -> tuple[DataFrame, str]:
     return df.select(*cols), ", ".join(types)
 
 
-def export_table(df: DataFrame, url: str, table: str, driver: str | None = DERBY_DRIVER) -> None:
+def _driver(url: str) -> str | None:
+    """The driver class to name for ``url``; other databases' drivers announce their URLs themselves."""
+    return DERBY_DRIVER if url.startswith("jdbc:derby:") else None
+
+
+def export_table(df: DataFrame, url: str, table: str, driver: str | None = None) -> None:
     """Replace ``table`` at ``url`` with ``df`` (created if missing)."""
     text, types = _text_columns(df)
     writer = text.write.mode("overwrite").format("jdbc").option("url", url).option("dbtable", table)
+    driver = driver or _driver(url)
     if driver:
         writer = writer.option("driver", driver)
     if types:
@@ -230,9 +241,10 @@ def export_table(df: DataFrame, url: str, table: str, driver: str | None = DERBY
     writer.save()
 
 
-def read_table(spark: SparkSession, url: str, table: str, schema, driver: str | None = DERBY_DRIVER) -> DataFrame:
+def read_table(spark: SparkSession, url: str, table: str, schema, driver: str | None = None) -> DataFrame:
     """Read ``table`` back and restore the typed columns of ``schema``."""
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    driver = driver or _driver(url)
     if driver:
         reader = reader.option("driver", driver)
     raw = reader.load()
@@ -242,8 +254,7 @@ def read_table(spark: SparkSession, url: str, table: str, schema, driver: str |
 
 def jdbc_export(spark: SparkSession, folder: str, url: str = DEFAULT_JDBC_URL) -> DataFrame:
     """Publish the four serving tables to the database at ``url``; return market_orderbooks read back."""
-    t = Tables(spark, folder)
-    fills = ingest_fills(t.logs(), t.contracts(), t.layouts())
+    fills = shared_fills(spark, folder)
     markets = st.market_latest(fills).drop("scaled_collateral_volume", "last_active_day", "ordinal")
     tables = {
         "market_orderbooks": markets,

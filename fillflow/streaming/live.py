@@ -148,21 +148,26 @@ def batch_fills(batch_blocks: DataFrame, contracts: DataFrame, layouts: DataFram
 
 
 @contextmanager
-def _batch_inputs(spark: SparkSession, batch: DataFrame, contracts: DataFrame, layouts: DataFrame):
-    """A micro-batch's headers and fills, each written once so later steps reuse them.
+def _written(spark: SparkSession, df: DataFrame, name: str):
+    """``df`` written once and read back; the written table is removed when the work on it is done.
 
-    The two written tables belong to this batch only and are removed when the
-    batch's work is done.
+    Writing also consumes the micro-batch. A batch replayed after a crash has to be consumed even
+    if its result is already stored, or the stream cannot commit its state.
     """
-    headers_path = new_work_dir(spark, "batch_headers")
-    fills_path = new_work_dir(spark, "batch_fills")
-    block_headers_of(batch).write.parquet(headers_path)
-    batch_fills(batch, contracts, layouts).write.parquet(fills_path)
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
     try:
-        yield spark.read.parquet(headers_path), spark.read.parquet(fills_path)
+        yield spark.read.parquet(path)
     finally:
-        versions.remove(spark, headers_path)
-        versions.remove(spark, fills_path)
+        versions.remove(spark, path)
+
+
+@contextmanager
+def _batch_inputs(spark: SparkSession, batch: DataFrame, contracts: DataFrame, layouts: DataFrame):
+    """A micro-batch's headers and fills, each written once so later steps reuse them."""
+    with _written(spark, block_headers_of(batch), "batch_headers") as headers:
+        with _written(spark, batch_fills(batch, contracts, layouts), "batch_fills") as fills:
+            yield headers, fills
 
 
 def block_stats_job(spark: SparkSession, source: str, contracts: DataFrame, layouts: DataFrame,
@@ -186,7 +191,8 @@ def rollup_job(spark: SparkSession, source: str, contracts: DataFrame, layouts:
     blocks = distinct_block_stream(read_block_stream(spark, source, files_per_batch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fold_rollup_batch(spark, store, batch_fills(batch, contracts, layouts), f"batch-{batch_id}", grain)
+        with _written(spark, batch_fills(batch, contracts, layouts), "batch_fills") as fills:
+            fold_rollup_batch(spark, store, fills, f"batch-{batch_id}", grain)
 
     per_batch(blocks, checkpoint, handle)
 
@@ -198,13 +204,12 @@ def unique_traders_job(spark: SparkSession, source: str, contracts: DataFrame, l
     keys = ["hour", "market_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sketches = ru.hourly_trader_sketches(batch_fills(batch, contracts, layouts))
-
-        def merge(previous):
-            rows = sketches if previous is None else previous.unionByName(sketches)
-            return ru.merge_trader_sketches(rows, keys)
+        with _written(spark, ru.hourly_trader_sketches(batch_fills(batch, contracts, layouts)), "sketches") as sketches:
+            def merge(previous):
+                rows = sketches if previous is None else previous.unionByName(sketches)
+                return ru.merge_trader_sketches(rows, keys)
 
-        versions.fold(spark, store, f"batch-{batch_id}", merge)
+            versions.fold(spark, store, f"batch-{batch_id}", merge)
 
     per_batch(blocks, checkpoint, handle)
 
