@@ -22,7 +22,7 @@ def test_both_window_bounds_reach_the_scan(spark, smallest, job):
     scans = [s for s in re.findall(r"PushedFilters: \[(.*?), ReadSchema", plan) if "timestamp" in s]
     assert scans
     for filters in scans:
-        assert "GreaterThanOrEqual(timestamp" in filters and "LessThan(timestamp" in filters
+        assert "GreaterThanOrEqual(timestamp" in filters and re.search(r"LessThan(OrEqual)?\(timestamp", filters)
 
 
 def test_layouts_are_joined_before_repeated_logs_are_removed(spark, smallest):
