@@ -1,9 +1,10 @@
 """Find licence notices in documents.
 
-A logistic regression over hashed words and word pairs sorts paragraphs into licence families and an
-unknown class. It learns from varied copies of the notices below and from paragraphs of the
-documents; its confidence is calibrated on examples it hasn't seen. A prediction counts only if the
-paragraph also holds most of one of that family's notices.
+Known notices are looked for in a document's words, so neither line breaks, comment marks nor the text
+around them matter. Every place that holds most of a notice is given to a logistic regression over hashed
+words and word pairs, which tells the licence families and an unknown class apart. It learns from varied
+copies of the notices below and from paragraphs of the documents; its confidence is calibrated on examples
+it hasn't seen. A notice counts only if the regression confirms its family.
 """
 
 from __future__ import annotations
@@ -67,8 +68,10 @@ UNKNOWN = "unknown"
 FAMILIES = [*NOTICES, UNKNOWN]
 
 DIMENSIONS, COPIES, BACKGROUND = 4096, 24, 2000
-#: A notice counts as present if the paragraph holds this share of its words and word pairs.
+#: A notice counts as present if a place holds this share of its words and word pairs.
 PRESENT = 0.8
+#: Places compared with a notice at once.
+COMPARED = 1 << 14
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -151,13 +154,83 @@ def _presence(hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return shares
 
 
+@dataclass
+class Notice:
+    """A known notice: its family, its number of words, and its distinct words and word pairs with each pair's first place."""
+
+    family: int
+    size: int
+    words: np.ndarray
+    pairs: np.ndarray
+    places: np.ndarray
+
+
+def known_notices() -> list[Notice]:
+    found = []
+    for family, notices in enumerate(NOTICES.values()):
+        for notice in notices:
+            words, _ = word_hashes(pa.array([notice]))
+            found.append(Notice(family, len(words), np.unique(words), *np.unique(words[:-1] * _PAIR + words[1:], return_index=True)))
+    return found
+
+
+def _places(words: np.ndarray, pairs: np.ndarray, ends: np.ndarray, at: np.ndarray, notice: Notice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where a notice stands: begin and end in ``words``, and the share of the notice found there.
+
+    ``at`` lists the places of all pairs that any notice has, ``ends`` the bounds of documents. Each pair
+    tells where its notice would begin; of nearby beginnings the one that most pairs tell counts.
+    """
+    place = np.minimum(np.searchsorted(notice.pairs, pairs[at]), len(notice.pairs) - 1)
+    hit = notice.pairs[place] == pairs[at]
+    hits = at[hit]
+    document = np.searchsorted(ends, hits, "right")
+    begin, first, votes = np.unique(np.maximum(hits - notice.places[place[hit]], ends[document - 1]), return_index=True, return_counts=True)
+    span = notice.size + notice.size // 4 + 3
+    end = np.minimum(begin + span, ends[document[first]])
+    total = len(notice.words) + len(notice.pairs)
+    enough = np.searchsorted(hits, end) - np.searchsorted(hits, begin) >= PRESENT * total - len(notice.words)
+    begin, end, votes = begin[enough], end[enough], votes[enough]
+    share = np.zeros(len(begin))
+    for i in range(0, len(begin), COMPARED):
+        index = begin[i : i + COMPARED, None] + np.arange(span)
+        left = end[i : i + COMPARED, None] - index
+        for values, wanted, least in ((words, notice.words, 1), (pairs, notice.pairs, 2)):
+            held = np.where(left >= least, values[np.minimum(index, len(values) - 1)], np.uint64(0))
+            share[i : i + COMPARED] += sum((held == w).any(1) for w in wanted) / total
+    kept: list[int] = []
+    for i in np.flatnonzero(share >= PRESENT).tolist():
+        if not kept or begin[i] - begin[kept[-1]] > notice.size // 2:
+            kept.append(i)
+        elif votes[i] > votes[kept[-1]]:
+            kept[-1] = i
+    return begin[kept], np.minimum(begin + notice.size, end)[kept], share[kept]
+
+
+def confirmed_notices(words: np.ndarray, ends: np.ndarray, model: LicenceModel, notices: list[Notice]) -> tuple[np.ndarray, ...]:
+    """The notices in documents' words: first word, family, probability and presence."""
+    pairs = np.append(words[:-1] * _PAIR + words[1:], np.uint64(0))[: len(words)]
+    pairs[ends[1:][ends[1:] > 0] - 1] = 0  # no pair reaches into the next document
+    at = np.flatnonzero(np.isin(pairs, np.concatenate([n.pairs for n in notices])))
+    found = [_places(words, pairs, ends, at, n) for n in notices]
+    begin, end, share = (np.concatenate(x) for x in zip(*found))
+    family = np.repeat([n.family for n in notices], [len(f[0]) for f in found])
+    size = end - begin
+    row = np.repeat(np.arange(len(begin)), size)
+    index = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + begin[row]
+    inner = index < end[row] - 1
+    chances = model.probabilities(np.concatenate([words[index], pairs[index[inner]]]), np.concatenate([row, row[inner]]), 2 * size - 1)
+    sure = chances.argmax(1) == family
+    return begin[sure], family[sure], chances[sure, family[sure]], share[sure]
+
+
 def licence_notices(docs: DataFrame) -> DataFrame:
     """Licence notices by document (``doc_id``, ``text``).
 
-    Returns a row per paragraph with a notice: ``doc_id``, ``paragraph`` (its number, from 0),
-    ``licence``, ``probability`` and ``presence`` (the share of a known notice found). Documents without a
-    notice, and null or empty texts, give none; repeated rows give theirs each; other columns are left
-    out. The unknown class learns from up to ``BACKGROUND`` paragraphs, taken by a hash of the id.
+    Returns a row per line and licence with a notice that begins there: ``doc_id``, ``paragraph`` (the
+    line's number, from 0), ``licence``, ``probability`` and ``presence`` (the share of a known notice
+    found). A notice may go on over any number of lines. Documents without a notice, and null or empty
+    texts, give none; repeated rows give theirs each; other columns are left out. The unknown class learns
+    from up to ``BACKGROUND`` paragraphs, taken by a hash of the id.
     """
     usable = docs.filter(F.length("text") > 0)
     share = F.lit(min(1.0, BACKGROUND / max(usable.count(), 1)) * (1 << 30))
@@ -169,25 +242,25 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(train([b for b, ok in zip(background, clean) if ok]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        notices = known_notices()
         for batch in batches:
             for first, texts in text_slices(batch.column("text")):
                 lists = pc.split_pattern(texts, "\n")
-                owner, lines = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
-                hashes, rows, counts = _features(lines)
-                chances = shared.value.probabilities(hashes, rows, counts)
-                best = chances.argmax(1)
-                hit = np.flatnonzero((best < len(NOTICES)) & (counts > 0))
-                few = np.isin(rows, hit)
-                presence = _presence(hashes[few], np.searchsorted(hit, rows[few]), len(hit))[np.arange(len(hit)), best[hit]]
-                hit, presence = hit[presence >= PRESENT], presence[presence >= PRESENT]
                 begins = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+                words, starts = word_hashes(lists.flatten())
+                begin, family, chance, presence = confirmed_notices(words, starts[begins], shared.value, notices)
+                line = np.searchsorted(starts, begin, "right") - 1
+                order = np.lexsort((-presence, family, line))
+                best = order[np.unique(np.stack([line, family])[:, order], axis=1, return_index=True)[1]]
+                line, family = line[best], family[best]
+                owner = np.searchsorted(begins, line, "right") - 1
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "doc_id": batch.column("doc_id").take(pa.array(first + owner[hit])),
-                        "paragraph": (hit - begins[owner[hit]]).astype(np.int64),
-                        "licence": pa.array([FAMILIES[b] for b in best[hit]], pa.string()),
-                        "probability": chances[hit, best[hit]],
-                        "presence": presence,
+                        "doc_id": batch.column("doc_id").take(pa.array(first + owner)),
+                        "paragraph": (line - begins[owner]).astype(np.int64),
+                        "licence": pa.array([FAMILIES[f] for f in family], pa.string()),
+                        "probability": chance[best],
+                        "presence": presence[best],
                     }
                 )
 

@@ -170,6 +170,14 @@ def test_licence_notices(spark, docs):
     assert found == {(50, 1, "CC-BY-NC-4.0"), (50, 3, "MIT")}
 
 
+def test_licence_notices_in_long_paragraphs(spark):
+    around = " ".join(words(7, 120))
+    both = f"{around} Released under the MIT License. Licensed under the Apache License, Version 2.0. {around}"
+    texts = [(1, both), *((i, " ".join(words(i, 40))) for i in range(2, 40))]
+    found = licences.licence_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["licence"]) for r in found) == [(1, 0, "Apache-2.0"), (1, 0, "MIT")]
+
+
 @pytest.mark.parametrize("operator", [near_duplicates.near_duplicates, repeats.remove_repeats, licences.licence_notices])
 def test_empty_tables_stay_empty(docs, operator):
     assert operator(docs.limit(0)).count() == 0
