@@ -178,6 +178,18 @@ def test_licence_notices_in_long_paragraphs(spark):
     assert sorted((r["doc_id"], r["paragraph"], r["licence"]) for r in found) == [(1, 0, "Apache-2.0"), (1, 0, "MIT")]
 
 
+def test_licence_notices_in_wrapped_texts(spark):
+    wrapped = """/* Copyright
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ *
+ * This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this file */"""
+    texts = [(1, wrapped), *((i, " ".join(words(i, 40))) for i in range(2, 40))]
+    found = licences.licence_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["licence"]) for r in found) == [(1, 1, "MIT"), (1, 4, "MPL-2.0")]
+
+
 @pytest.mark.parametrize("operator", [near_duplicates.near_duplicates, repeats.remove_repeats, licences.licence_notices])
 def test_empty_tables_stay_empty(docs, operator):
     assert operator(docs.limit(0)).count() == 0
