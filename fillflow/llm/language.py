@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fillflow.llm.words import text_slices
 
-#: Characters of sample text per language, and the longest text taken into a sample.
+#: Characters of sample text per language, and the most that one text gives to it.
 SAMPLE_CHARS, SAMPLE_TEXT_CHARS = 24_000, 4_000
 #: A long text is parsed in pieces of this many characters side by side; each edge adds a phrase at most.
 PIECE = 512
@@ -92,12 +92,14 @@ def train(samples: dict[str, str]) -> LanguageModel:
 def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     """Learn from ``doc_id``, ``text`` and ``lang``; None if no row has both a text and a language.
 
-    The sample is bounded: per language, texts of up to ``SAMPLE_TEXT_CHARS`` characters in the
-    order of a hash of the id, up to ``SAMPLE_CHARS`` characters. Hash ranges three times as
+    The sample is bounded: per language, texts in the order of a hash of the id, up to ``SAMPLE_CHARS``
+    characters. A text over ``SAMPLE_TEXT_CHARS`` characters gives that many from its middle. Hash ranges three times as
     large as needed are gathered, so a large language sends no more than a small one.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_TEXT_CHARS))
-    usable = usable.withColumn("__order", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)))
+    usable = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
+    middle = F.greatest(F.lit(0), F.floor((F.length("text") - SAMPLE_TEXT_CHARS) / 2)).cast("int") + 1
+    excerpt = F.substring("text", middle, F.lit(SAMPLE_TEXT_CHARS))
+    usable = usable.select("lang", excerpt.alias("text"), "doc_id").withColumn("__order", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)))
     sizes = usable.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).collect()
     if not sizes:
         return None

@@ -153,6 +153,13 @@ def test_languages_of_held_out_texts(spark):
     assert language.learn_languages(labelled.limit(0)) is None
 
 
+def test_languages_with_long_texts_only(spark):
+    kinds = {"aa": "ka lo mi ren tu", "bb": "sch ung ber ei ich"}
+    rows = [(i, " ".join(words(i, 3000, kinds[k])), k) for i, k in enumerate(["aa", "bb"] * 2)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model is not None and model.languages == ["aa", "bb"]
+
+
 def test_quality_of_held_out_texts(spark):
     good = [(i, " ".join(words(i, 40)) + ".", 1) for i in range(0, 300, 2)]
     junk = [(i, " | ".join(words(i, 40)), 0) for i in range(1, 300, 2)]
