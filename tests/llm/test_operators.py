@@ -7,6 +7,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,23 @@ def test_repeats_are_cut_byte_for_byte(docs):
     assert len(found) == 12 and expected[3] == b""
 
 
+def test_repeats_around_a_very_common_phrase(spark, monkeypatch):
+    phrase = "a phrase that very many texts have"
+    texts = {i: f"{' '.join(words(i % 2400, 8))} {phrase} {' '.join(words(i % 2300, 8))}" for i in range(2500)}
+    first, expected = {}, {}
+    for i, text in texts.items():
+        gone = {k for at in range(len(text) - 49) if first.setdefault(text[at : at + 50], i) < i for k in range(at, at + 50)}
+        expected[i] = "".join(c for k, c in enumerate(text) if k not in gone)
+    found = repeats.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), common=2048).collect()
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in found} == expected
+
+    merged = []
+    monkeypatch.setattr(repeats, "first_owners", lambda parts, owners: merged.append(len(parts)) or np.zeros((len(parts), 35), np.int64))
+    parts = [f"{i:034}{phrase[:16]}{i:034}".encode() for i in range(9000)]
+    rows = pa.RecordBatch.from_pydict({"anchor": np.ones(9000, np.int64), "part": parts, "low": np.arange(9000), "high": np.arange(9000)})
+    assert sum(b.num_rows for b in repeats._owner_runs(iter([rows[:5000], rows[5000:]]), 4000)) == 9000 and not merged
+
+
 def test_hilbert_neighbours_touch(spark):
     cells = spark.createDataFrame([(list(c),) for c in itertools.product(range(4), repeat=3)], "c array<int>")
     rows = sorted((r["h"], r["c"]) for r in cells.select("c", hilbert.hilbert_index(F.col("c"), 3, 2).alias("h")).collect())
