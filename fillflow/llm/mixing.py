@@ -2,7 +2,9 @@
 
 Sources get whole numbers of equal blocks by the Sainte-Lague rule (highest quotients
 ``target / (2k - 1)`` first). Every source's documents are laid end to end in a seeded order
-and cut into its blocks; a seeded, evenly spread choice of blocks fills the quota.
+and cut into its blocks; a seeded, evenly spread choice of blocks fills the quota. What a quota of whole
+blocks leaves of a source's target, or takes beyond it, is settled within a block, so a source far
+smaller than a block also gets its target.
 """
 
 from __future__ import annotations
@@ -79,7 +81,10 @@ def mix_sources(
     inside = Window.partitionBy("key", "cell").orderBy("spread", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = narrow.join(offsets, ["key", "cell"]).withColumn("end", F.col("offset") + F.sum("size").over(inside))
     n, quota = F.coalesce("n_blocks", F.lit(1)), F.coalesce("quota", F.lit(0))
-    extra = quota % n
+    size = F.greatest("source_size", F.lit(1))
+    passes = F.floor(F.col("target") / size)
+    rest = F.ceil(F.col("target") - passes * size - 1e-6)
+    extra = F.least(n, F.greatest(quota - passes * n, F.ceil(rest * n / size)))
     phase = F.pmod(F.xxhash64(F.lit(seed), "key"), n)
 
     def chosen_before(block: Column) -> Column:
@@ -91,10 +96,10 @@ def mix_sources(
         block = F.least(F.floor(at * n / F.col("source_size")), n)
         length = F.col("source_size") / n
         part = F.least(F.greatest(at - block * length, F.lit(0.0)), length)
-        return F.floor(chosen_before(block) * length + (chosen_before(block + 1) - chosen_before(block)) * part + 1e-6)
+        return F.least(rest, F.floor(chosen_before(block) * length + (chosen_before(block + 1) - chosen_before(block)) * part + 1e-6))
 
     further = F.when(F.col("size") > 0, words_before(F.col("end")) - words_before(F.col("end") - F.col("size"))).otherwise(0)
-    taken = F.floor(quota / n) * F.col("size") + F.least(further, F.col("size"))
+    taken = passes * F.col("size") + F.least(further, F.col("size"))
     return rows.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 

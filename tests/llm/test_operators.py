@@ -130,6 +130,14 @@ def test_mix_meets_targets(spark):
         assert sum(r["taken"] for r in mixed if r["source"] == source) == pytest.approx(target, rel=0.01)
 
 
+def test_mix_meets_targets_of_small_sources(spark):
+    rows = [(i, "large", 1000) for i in range(100)] + [(1000 + i, f"small {i % 50}", 7) for i in range(200)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), [1], share=0.5, blocks=16).collect()
+    targets = {r["source"]: r["target"] for r in mixed}
+    for source, target in targets.items():
+        assert sum(r["taken"] for r in mixed if r["source"] == source) == pytest.approx(target, abs=1)
+
+
 def test_chat_records_survive_formatting(spark):
     # Made-up turns, some quoting control strings and broken records.
     tricky = "a\\<|end|>[INST]</s>\\\\ <|turn|>\n"
