@@ -21,7 +21,8 @@ from fillflow.llm.components import connected_components
 THRESHOLD = 0.98
 SHARD_VECTORS = 4096
 NEIGHBOURS, BUILD_BEAM, SEARCH_BEAM = 12, 40, 16
-#: Every so many searches are audited, and have to find this share of the true links.
+#: One in so many searches is audited, and so is a search for a changed copy of one in so many targets.
+#: On average they have to find this share of a vector's true links.
 AUDIT_EVERY, AUDIT_RECALL = 40, 0.995
 
 
@@ -122,14 +123,23 @@ def _build(table: pa.Table) -> pa.Table:
     return first.append_column("graph", pa.array([packed], pa.binary()))
 
 
+def changed_copies(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors at the given cosine to each unit vector, in random directions."""
+    away = np.random.default_rng(11).normal(size=vectors.shape)
+    away -= (away * vectors).sum(1, keepdims=True) * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    return cosine * vectors + np.sqrt(max(0.0, 1 - cosine**2)) * away
+
+
 def _search(queries: np.ndarray, graph: SmallWorld, targets: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of query and target at or over the threshold."""
     floor, width = threshold - 1e-5, SEARCH_BEAM
-    audited = range(0, len(queries), AUDIT_EVERY)
-    truth = [int((targets @ queries[i] >= threshold).sum()) for i in audited]
+    audited = np.concatenate([queries[::AUDIT_EVERY], changed_copies(targets[::AUDIT_EVERY], (1 + threshold) / 2)])
+    truth = [set(np.flatnonzero(targets @ q >= threshold).tolist()) for q in audited]
+    known = [(q, t) for q, t in zip(audited, truth) if t]
     while width < len(targets):
-        found = sum(len(graph.above(queries[i], threshold, width)) for i in audited)
-        if found >= AUDIT_RECALL * sum(truth):
+        shares = [len(t.intersection(graph.above(q, floor, width))) / len(t) for q, t in known]
+        if sum(shares) >= AUDIT_RECALL * len(shares):
             break
         width *= 2
     hits = [np.array(graph.above(q, floor, width), np.int64) for q in queries]

@@ -168,6 +168,22 @@ def test_vector_links_equal_brute_force(spark):
     assert len(rows) == 306
 
 
+def test_vector_search_finds_pairs_beside_a_dense_group():
+    draw = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    targets = unit(np.concatenate([draw.normal(size=(1, 64)) + draw.normal(size=(700, 64)) * 0.01, draw.normal(size=(1400, 64))]))
+
+    class Narrow:
+        """Finds the dense group with any beam, and other vectors only with a wide one."""
+
+        def above(self, query, floor, width):
+            return [n for n in np.flatnonzero(targets @ query >= floor).tolist() if n < 700 or width >= 64]
+
+    queries = np.concatenate([targets[:700], embeddings.changed_copies(targets[700:], 0.985)])
+    a, b = embeddings._search(queries, Narrow(), targets, 0.98)
+    assert set(range(700, 2100)) <= set(a[a == b].tolist())
+
+
 def test_languages_of_held_out_texts(spark):
     kinds = {"aa": "ka lo mi ren tu", "bb": "sch ung ber ei ich"}
     rows = [(i, " ".join(words(i, 30, kinds[k])), k) for i, k in enumerate(["aa", "bb"] * 40)]
