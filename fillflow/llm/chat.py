@@ -16,6 +16,12 @@ START, SEPARATOR, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Where other templates' control strings begin; a backslash goes after the first character.
 CONTROL = r"([<\[])(?=\||/?s>|/?INST\]|<?/?SYS>>)"
 
+#: Field names are told apart by so many characters; of longer strings only these count for the layout.
+NAME_CHARS = 200
+LONG_STRING = rf'(?s)"((?:\\u.{{4}}|\\.|[^"\\]){{{NAME_CHARS}}}+)[^"\\]*+(?:\\.[^"\\]*+)*+"'
+#: The JSON reader's own limit on a string is 20 million characters.
+READ = "map('maxStringLen', '2147483647')"
+
 TURNS = "array<struct<role:string,text:string>>"
 
 
@@ -58,8 +64,12 @@ LAYOUTS = [
 
 
 def field_paths(record: Column) -> Column:
-    """The record's nested field names in alphabetical order, without scalar types."""
-    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(record)), r"(?<=[:<] ?)(?!OBJECT<|ARRAY<)[A-Z]+(\(\d+, ?\d+\))?(?=[,>])", "_")
+    """The record's nested field names in alphabetical order, without scalar types.
+
+    Long records are parsed with shortened strings, as a variant holds only some megabytes.
+    """
+    short = F.when(F.octet_length(record) > 4_000_000, F.regexp_replace(record, LONG_STRING, '"$1"')).otherwise(record)
+    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(short)), r"(?<=[:<] ?)(?!OBJECT<|ARRAY<)[A-Z]+(\(\d+, ?\d+\))?(?=[,>])", "_")
 
 
 def canonical_turns(df: DataFrame, record: str = "record") -> DataFrame:
@@ -73,7 +83,7 @@ def canonical_turns(df: DataFrame, record: str = "record") -> DataFrame:
     for known in LAYOUTS:
         same = F.col("fingerprint") == F.xxhash64(F.lit(known.paths))
         layout = F.when(same, known.name).otherwise(layout)
-        listed = F.expr(f"transform(array(from_json(`{record}`, '{known.type}')), r -> {known.turns})[0]")
+        listed = F.expr(f"transform(array(from_json(`{record}`, '{known.type}', {READ})), r -> {known.turns})[0]")
         turns = F.when(same, listed.cast(TURNS)).otherwise(turns)
     filled = F.transform(turns, lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
     return df.withColumns({"layout": layout, "turns": filled})

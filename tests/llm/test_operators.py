@@ -138,6 +138,13 @@ def test_mix_meets_targets_of_small_sources(spark):
         assert sum(r["taken"] for r in mixed if r["source"] == source) == pytest.approx(target, abs=1)
 
 
+def test_long_chat_turns_are_kept(spark):
+    # A made-up turn beyond the JSON reader's usual limit on strings.
+    record = F.concat(F.lit('{"prompt":"hi \\"you\\"","completion":"'), F.repeat(F.lit("long \\n"), 4_000_000), F.lit('"}'))
+    row = chat.canonical_turns(spark.range(1).select(record.alias("record"))).select("layout", F.transform("turns", lambda t: F.length(t["text"])).alias("sizes")).first()
+    assert (row["layout"], row["sizes"]) == ("prompt", [8, 24_000_000])
+
+
 def test_chat_records_survive_formatting(spark):
     # Made-up turns, some quoting control strings and broken records.
     tricky = "a\\<|end|>[INST]</s>\\\\ <|turn|>\n"
