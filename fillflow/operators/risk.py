@@ -149,8 +149,8 @@ def market_alerts(fills: DataFrame, as_of) -> DataFrame:
     arbitrage opportunity). ``buy_pressure`` / ``sell_pressure``: collateral
     volume of buys and sells differs by at least half their total.
 
-    Only the seven days to ``as_of`` are read: a token without a trade in the six days before the
-    last one has no earlier price, hence no ``price_move``.
+    The earlier price is that of the token's last trade before those 24 hours, however long ago; the
+    other measures read only the seven days to ``as_of``.
     """
     end = F.unix_seconds(instant(as_of))
     week = token_legs(fills.where(trailing_bounds(F.col("timestamp"), as_of, 7 * SECONDS_PER_DAY)))
@@ -162,7 +162,6 @@ def market_alerts(fills: DataFrame, as_of) -> DataFrame:
     volume = F.col("collateral").cast("double")
     per_token = priced.groupBy("token_id").agg(
         F.max_by(price, order).alias("price_now"),
-        F.max_by(price, F.when(earlier, order)).alias("price_before"),
         F.sum(F.when(day, volume)).alias("volume_24h"),
         F.sum(F.when(~day, volume)).alias("volume_prior_6d"),
         F.avg(F.when(day & (F.col("exchange") == "ctf"), price)).alias("ctf_price"),
@@ -170,6 +169,9 @@ def market_alerts(fills: DataFrame, as_of) -> DataFrame:
         F.sum(F.when(day & F.col("is_buy"), volume)).alias("buy_volume"),
         F.sum(F.when(day & ~F.col("is_buy"), volume)).alias("sell_volume"),
     )
+    history = token_legs(fills).withColumn("unit_price", unit_price(F.col("collateral"), F.col("tokens")))
+    before = history.groupBy("token_id").agg(F.max_by(price, F.when(earlier, order)).alias("price_before"))
+    per_token = per_token.join(before, "token_id", "left")
     move = F.try_divide(F.col("price_now"), F.col("price_before")) - F.lit(1.0)
     spike = F.try_divide(F.col("volume_24h"), F.col("volume_prior_6d") / F.lit(6.0))
     gap = F.try_divide(F.abs(F.col("ctf_price") - F.col("neg_risk_price")), F.least("ctf_price", "neg_risk_price"))

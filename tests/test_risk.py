@@ -43,6 +43,16 @@ def test_total_pnl_is_cash_plus_marked_position(spark, fills):
         assert r.realized_pnl + r.unrealized_pnl == r.total_pnl
 
 
+def test_price_moves_after_a_long_pause(spark):
+    # Made-up fills: a token trades at 0.5, rests for 30 days, and trades at 0.8.
+    rows = [("t", "2026-03-12 12:00:00", 1, "50"), ("t", "2026-04-11 12:00:00", 2, "80")]
+    fills = spark.createDataFrame(rows, "token_id string, at string, block_number long, paid string").selectExpr(
+        "token_id", "to_timestamp(at) AS timestamp", "block_number", "0L AS ordinal", "'ctf' AS exchange", "'0' AS maker_asset_id", "token_id AS taker_asset_id",
+        "cast(paid AS decimal(38,0)) AS maker_amount_filled", "cast(100 AS decimal(38,0)) AS taker_amount_filled", "'m' AS maker", "'k' AS taker", "cast(0 AS decimal(38,0)) AS fee")
+    moves = [a.value for a in risk.market_alerts(fills, "2026-04-12 00:00:00").collect() if a.alert == "price_move"]
+    assert moves == [pytest.approx(0.6)]
+
+
 def test_volatility_and_alerts_shapes(spark, fills):
     vol = risk.market_volatility(fills)
     assert vol.select("token_id").distinct().count() == vol.count()
