@@ -9,6 +9,7 @@ remainder, then half-up rounding. Everything is a JVM-side column expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -60,46 +61,52 @@ def _digits(remainder: Column, b: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(18)), start, step, lambda acc: acc["d"] + (acc["r"] >= b - acc["r"]).cast("int"))
 
 
-def _out_of_line(expr: Column, type_name: str) -> Column:
-    """``expr`` evaluated behind a one-element ``aggregate``.
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it.
 
-    Higher-order functions are evaluated by the interpreter, so wrapping a
-    large, rarely taken branch this way keeps the generated code of the
-    surrounding projection small enough for whole-stage code generation.
+    Higher-order functions are evaluated by the interpreter, so a large, rarely taken branch built
+    this way also keeps the generated code of the surrounding projection small enough for
+    whole-stage code generation.
     """
-    return F.aggregate(F.array(F.lit(0)), F.lit(None).cast(type_name), lambda acc, x: expr)
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _long_division(a: Column, b: Column) -> Column:
+    """``a / b`` for any amounts as text with 18 fractional digits, half up; 0 for a zero divisor."""
+    operands = F.struct(a.alias("a"), F.when(b == 0, _dec(1)).otherwise(b).cast(AMOUNT).alias("b"), (b == 0).alias("zero"))
+
+    def divide(v: Column) -> Column:
+        whole = F.when(v["b"] < _dec(_SHORT_DIVISOR), _short_div(v["a"], v["b"])).otherwise(_floor_div(v["a"], v["b"]))
+        return F.struct(v["b"].alias("b"), v["zero"].alias("zero"), whole.alias("whole"), (v["a"] % v["b"]).cast(AMOUNT).alias("r"))
+
+    def two_steps(v: Column) -> Column:
+        x1 = (v["r"] * _dec(_STEP)).cast(AMOUNT)
+        x2 = ((x1 % v["b"]) * _dec(_STEP)).cast(AMOUNT)
+        up = ((x2 % v["b"]) * _dec(2) >= v["b"]).cast("bigint")
+        return _floor_div(x1, v["b"]).cast("bigint") * F.lit(_STEP) + _floor_div(x2, v["b"]).cast("bigint") + up
+
+    def fraction(v: Column) -> Column:
+        digits = F.when(v["b"] >= _dec(_DIVISOR_LIMIT), _digits(v["r"], v["b"])).otherwise(two_steps(v))
+        return F.struct(v["zero"].alias("zero"), v["whole"].alias("whole"), digits.alias("frac"))
+
+    def text(v: Column) -> Column:
+        carry = (v["frac"] >= F.lit(10**18)).cast("int")
+        whole = (v["whole"] + carry).cast(AMOUNT).cast("string")
+        digits = F.lpad((v["frac"] * (1 - carry)).cast("string"), 18, "0")
+        return F.when(v["zero"], F.lit("0." + "0" * 18)).otherwise(F.concat(whole, F.lit("."), digits))
+
+    return _bound(_bound(_bound(operands, divide), fraction), text)
 
 
 class Ratio:
     """The exact quotient a / b of two non-negative amounts, rounded half up at 18 places.
 
-    ``whole`` is the integer part (``decimal(38,0)``) and ``frac`` the 18
-    fractional digits as a ``bigint`` below 10**18. A zero divisor gives 0.
+    A zero divisor gives 0. Operands below 10**20 take Spark's own ``decimal(20,0) / decimal(20,0)``,
+    which is ``decimal(38,18)`` rounded half up; only larger operands take the long division.
     """
 
     def __init__(self, numerator: Column, denominator: Column):
-        a = numerator.cast(AMOUNT)
-        b = denominator.cast(AMOUNT)
-        self._a, self._b = a, b
-        zero = b == 0
-        safe_b = F.when(zero, _dec(1)).otherwise(b)
-        r0 = a % safe_b
-        whole = F.when(safe_b < _dec(_SHORT_DIVISOR), _short_div(a, safe_b)).otherwise(_floor_div(a, safe_b))
-        x1 = r0 * _dec(_STEP)
-        d1 = _floor_div(x1, safe_b)
-        r1 = x1 % safe_b
-        x2 = r1 * _dec(_STEP)
-        d2 = _floor_div(x2, safe_b)
-        r2 = x2 % safe_b
-        up = F.when(r2 * _dec(2) >= safe_b, F.lit(1)).otherwise(F.lit(0))
-        steps = d1.cast("bigint") * F.lit(_STEP) + d2.cast("bigint") + up
-        frac = F.when(safe_b >= _dec(_DIVISOR_LIMIT), _digits(r0, safe_b)).otherwise(steps)
-        carry = frac >= F.lit(10**18)
-        self.whole = F.when(zero, _dec(0).cast(AMOUNT)).when(carry, (whole + _dec(1)).cast(AMOUNT)).otherwise(whole)
-        self.frac = F.when(zero, F.lit(0).cast("bigint")).when(carry, F.lit(0).cast("bigint")).otherwise(frac)
-
-    def _long_text(self) -> Column:
-        return F.concat(self.whole.cast("string"), F.lit("."), F.lpad(self.frac.cast("string"), 18, "0"))
+        self._a, self._b = numerator.cast(AMOUNT), denominator.cast(AMOUNT)
 
     def _small(self) -> Column:
         return (self._a < _dec(_RATIO_INT_LIMIT)) & (self._b < _dec(_RATIO_INT_LIMIT)) & (self._b > 0)
@@ -109,18 +116,11 @@ class Ratio:
 
     def text(self) -> Column:
         """Plain decimal text with 18 fractional digits, e.g. ``0.400000000000000000``; no upper limit."""
-        return F.when(self._small(), self._fast().cast("string")).otherwise(
-            _out_of_line(self._long_text(), "string"))
+        return F.when(self._small(), self._fast().cast("string")).otherwise(_long_division(self._a, self._b))
 
     def value(self) -> Column:
-        """As ``decimal(38,18)``; NULL when the quotient is 10**20 or more.
-
-        Operands below 10**20 take Spark's own ``decimal(20,0) / decimal(20,0)``,
-        which is ``decimal(38,18)`` rounded half up; only larger operands take
-        the long division.
-        """
-        slow = F.when(self.whole < _dec(_RATIO_INT_LIMIT), self._long_text().cast(RATIO))
-        return F.when(self._small(), self._fast()).otherwise(_out_of_line(slow, RATIO))
+        """As ``decimal(38,18)``; NULL when the quotient is 10**20 or more."""
+        return F.when(self._small(), self._fast()).otherwise(_long_division(self._a, self._b).try_cast(RATIO))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -163,19 +163,28 @@ def ratio_difference(a: Column, b: Column) -> Column:
     return F.when(difference.isNotNull(), scaled(difference))
 
 
+def _without_trailing_zeros(s: Column) -> Column:
+    return F.rtrim(F.rtrim(s, F.lit("0")), F.lit("."))
+
+
 def plain_text(value: Column) -> Column:
     """Decimal text in plain notation, trailing fractional zeros and a bare point dropped.
 
     ``0.400`` becomes ``0.4`` and ``3.0`` becomes ``3``; integers are unchanged.
     """
     s = value.cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", "")
-    return F.when(s.contains("."), trimmed).otherwise(s)
+    return F.when(s.contains("."), _without_trailing_zeros(s)).otherwise(s)
 
 
 def plain_text_of_text(s: Column) -> Column:
     """``plain_text`` for values that are already decimal text (any number of digits)."""
-    is_decimal = s.rlike(r"^-?[0-9]+\.[0-9]*$")
-    trimmed = F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", "")
-    return F.when(is_decimal, trimmed).otherwise(s)
+    return F.when(s.contains(".") & s.rlike(r"^-?[0-9]+\.[0-9]*$"), _without_trailing_zeros(s)).otherwise(s)
 
+
+def exact_ratio_text(value: Column, numerator: Column, denominator: Column) -> Column:
+    """Plain text of a ratio at 18 places whose ``decimal(38,18)`` column is ``value``.
+
+    That column is NULL from 10**20 on; only then is the quotient computed again, as text.
+    """
+    return F.when(value.isNotNull(), plain_text(value)).otherwise(
+        _without_trailing_zeros(Ratio(numerator, denominator).text()))

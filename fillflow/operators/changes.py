@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillflow.functions.decimals import Ratio, plain_text, plain_text_of_text
+from fillflow.functions.decimals import exact_ratio_text, plain_text, plain_text_of_text
 from fillflow.schemas import (
     SERVING_FILL_FIELDS,
     SERVING_GLOBAL_FIELDS,
@@ -45,9 +45,8 @@ def _fields_map(columns: dict[str, F.Column]) -> F.Column:
 
 def fill_creates(fills: DataFrame) -> DataFrame:
     """One ``create`` on ``order_fills`` per fill, keyed by fill id."""
-    exact_price = plain_text_of_text(Ratio(F.col("maker_amount_filled"), F.col("taker_amount_filled")).text())
     values = {c: as_text(F.col(c)) for c in SERVING_FILL_FIELDS}
-    values["price"] = exact_price
+    values["price"] = exact_ratio_text(F.col("price"), F.col("maker_amount_filled"), F.col("taker_amount_filled"))
     return fills.select(
         "block_number", "ordinal", "timestamp",
         F.lit("order_fills").alias("table_name"), F.col("id").alias("pk"),
@@ -92,9 +91,8 @@ def global_changes(headers: DataFrame, fills: DataFrame) -> DataFrame:
     """Per header block, an ``update`` on ``global_stats`` (all zeros for a block without fills)."""
     dense = block_stats_dense(headers, fills)
     values = {c: as_text(F.col(c)) for c in SERVING_GLOBAL_FIELDS}
-    n = F.col("trades_quantity")
-    values["average_trade_size"] = F.when(n == 0, F.lit("0")).otherwise(
-        plain_text_of_text(Ratio(F.col("collateral_volume"), n).text()))
+    values["average_trade_size"] = exact_ratio_text(
+        F.col("average_trade_size"), F.col("collateral_volume"), F.col("trades_quantity"))
     return dense.select(
         "block_number", F.lit(0).cast("bigint").alias("ordinal"), F.col("last_updated").alias("timestamp"),
         F.lit("global_stats").alias("table_name"), F.lit("global").alias("pk"),
