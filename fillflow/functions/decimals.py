@@ -9,7 +9,6 @@ remainder, then half-up rounding. Everything is a JVM-side column expression.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -19,9 +18,6 @@ AMOUNT = "decimal(38,0)"
 RATIO = "decimal(38,18)"
 
 _RATIO_INT_LIMIT = 10**20  # decimal(38,18) holds values below 10**20
-_DIVISOR_LIMIT = 10**29  # two 9-digit steps need remainder * 10**9 < 10**38
-_SHORT_DIVISOR = 10**9  # from here on a quotient is below 10**29 and passes through decimal(38,6)
-_STEP = 10**9
 
 
 def _dec(value: int) -> Column:
@@ -33,69 +29,55 @@ def _floor_div(a: Column, b: Column) -> Column:
     return ((a - a % b) / b).cast(AMOUNT)
 
 
-def _short_div(a: Column, b: Column) -> Column:
-    """floor(a / b) for a divisor below 10**9, in two parts of 19 digits."""
-    half = _dec(10**19)
-    top = _floor_div(a, half)
-    rest = ((top % b) * half + a % half).cast(AMOUNT)
-    return (_floor_div(top, b) * half + _floor_div(rest, b)).cast(AMOUNT)
-
-
-def _digits(remainder: Column, b: Column) -> Column:
-    """18 fractional digits of remainder / b, half up, for any divisor: one digit at a time.
-
-    The next digit is how many tenths of ``b`` fit; tenths are built from ``b``'s own quotient and
-    remainder by ten, so nothing exceeds 38 digits.
-    """
-    tenth, last = _short_div(b, _dec(10)), (b % _dec(10)).cast("int")
-
-    def step(acc: Column, _: Column) -> Column:
-        r = acc["r"]
-        fits = [(r >= (tenth * _dec(k) + F.ceil(last * k / F.lit(10)).cast(AMOUNT)).cast(AMOUNT)).cast("int") for k in range(1, 10)]
-        digit = sum(fits[1:], fits[0])
-        over = F.ceil(last * digit / F.lit(10)).cast("int")
-        left = (r - tenth * digit.cast("decimal(1,0)") - over).cast(AMOUNT) * _dec(10) + (over * 10 - last * digit)
-        return F.struct(left.alias("r"), (acc["d"] * 10 + digit).cast("bigint").alias("d"))
-
-    start = F.struct(remainder.cast(AMOUNT).alias("r"), F.lit(0).cast("bigint").alias("d"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(18)), start, step, lambda acc: acc["d"] + (acc["r"] >= b - acc["r"]).cast("int"))
-
-
-def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it.
-
-    Higher-order functions are evaluated by the interpreter, so a large, rarely taken branch built
-    this way also keeps the generated code of the surrounding projection small enough for
-    whole-stage code generation.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
+# The exact quotient of any two amounts (struct fields ``a`` and ``b``) as text with 18 fractional
+# digits, half up; 0 for a zero divisor. Each ``transform(array(x), v -> ...)[0]`` names a step's
+# result, so it is evaluated once. Higher-order functions are evaluated by the interpreter, so this
+# rarely taken branch stays out of the generated code of the surrounding projection. One SQL text is
+# also far quicker to build than a tree of columns.
+#
+# 1. ``whole`` and the remainder ``r``; a divisor below 10**9 is divided in two parts of 19 digits, since a
+#    quotient of 10**29 or more doesn't pass through Spark's ``decimal(38,6)``.
+# 2. 18 digits of ``r / b``: two 9-digit steps, or for divisors from 10**29 one digit at a time. The next
+#    digit is then how many tenths of ``b`` fit. A multiple ``k * b / 10`` is rounded up to ``m`` and ``over``
+#    keeps what that added, in tenths, so nothing exceeds 38 digits.
+# 3. Digits that round up to 10**18 carry into ``whole``.
+_FLOOR = "cast(({a} - {a} % {b}) / {b} as decimal(38,0))".format
+
+
+def _short_div(a: str, b: str) -> str:
+    """SQL for floor(a / b) with a divisor below 10**9."""
+    half = "10000000000000000000BD"
+    rest = f"cast(top % {b} * {half} + {a} % {half} as decimal(38,0))"
+    return (f"transform(array({_FLOOR(a=a, b=half)}), top -> transform(array({rest}), rest -> cast("
+            f"{_FLOOR(a='top', b=b)} * {half} + {_FLOOR(a='rest', b=b)} as decimal(38,0)))[0])[0]")
+
+
+_TWO_STEPS = f"""transform(array(cast(v.r * 1000000000BD as decimal(38,0))), x1 ->
+    transform(array(cast((x1 % v.b) * 1000000000BD as decimal(38,0))), x2 ->
+        cast({_FLOOR(a='x1', b='v.b')} as bigint) * 1000000000 + cast({_FLOOR(a='x2', b='v.b')} as bigint)
+        + cast((x2 % v.b) * 2BD >= v.b as bigint))[0])[0]"""
+_DIGIT_BY_DIGIT = f"""transform(array(named_struct('tenth', {_short_div('v.b', '10BD')}, 'last', cast(v.b % 10BD as int))), t ->
+    transform(array(transform(sequence(0, 9), k -> named_struct(
+        'm', cast(t.tenth * cast(k as decimal(1,0)) + (t.last * k + 9) div 10 as decimal(38,0)),
+        'over', cast((t.last * k + 9) div 10 * 10 - t.last * k as int)))), tenths ->
+        aggregate(sequence(1, 18), named_struct('r', v.r, 'd', 0L), (acc, i) ->
+            transform(array(filter(tenths, m -> m.m <= acc.r)), fits -> named_struct(
+                'r', cast(cast(acc.r - element_at(fits, -1).m as decimal(38,0)) * 10BD + element_at(fits, -1).over as decimal(38,0)),
+                'd', acc.d * 10 + size(fits) - 1))[0],
+            acc -> acc.d + cast(acc.r >= v.b - acc.r as int)))[0])[0]"""
+_LONG_DIVISION = f"""p -> transform(transform(transform(
+    array(named_struct('a', p.a, 'b', if(p.b = 0, cast(1 as decimal(38,0)), p.b), 'zero', p.b = 0)), v -> named_struct(
+        'b', v.b, 'zero', v.zero, 'r', cast(v.a % v.b as decimal(38,0)),
+        'whole', if(v.b < 1000000000BD, {_short_div('v.a', 'v.b')}, {_FLOOR(a='v.a', b='v.b')}))), v -> named_struct(
+        'zero', v.zero, 'whole', v.whole, 'frac', if(v.b >= 1{'0' * 29}BD, {_DIGIT_BY_DIGIT}, {_TWO_STEPS}))), v ->
+        if(v.zero, '0.{'0' * 18}', concat(
+            cast(cast(v.whole + cast(v.frac >= 1{'0' * 18} as int) as decimal(38,0)) as string), '.',
+            lpad(cast(v.frac % 1{'0' * 18} as string), 18, '0'))))[0]"""
 
 
 def _long_division(a: Column, b: Column) -> Column:
     """``a / b`` for any amounts as text with 18 fractional digits, half up; 0 for a zero divisor."""
-    operands = F.struct(a.alias("a"), F.when(b == 0, _dec(1)).otherwise(b).cast(AMOUNT).alias("b"), (b == 0).alias("zero"))
-
-    def divide(v: Column) -> Column:
-        whole = F.when(v["b"] < _dec(_SHORT_DIVISOR), _short_div(v["a"], v["b"])).otherwise(_floor_div(v["a"], v["b"]))
-        return F.struct(v["b"].alias("b"), v["zero"].alias("zero"), whole.alias("whole"), (v["a"] % v["b"]).cast(AMOUNT).alias("r"))
-
-    def two_steps(v: Column) -> Column:
-        x1 = (v["r"] * _dec(_STEP)).cast(AMOUNT)
-        x2 = ((x1 % v["b"]) * _dec(_STEP)).cast(AMOUNT)
-        up = ((x2 % v["b"]) * _dec(2) >= v["b"]).cast("bigint")
-        return _floor_div(x1, v["b"]).cast("bigint") * F.lit(_STEP) + _floor_div(x2, v["b"]).cast("bigint") + up
-
-    def fraction(v: Column) -> Column:
-        digits = F.when(v["b"] >= _dec(_DIVISOR_LIMIT), _digits(v["r"], v["b"])).otherwise(two_steps(v))
-        return F.struct(v["zero"].alias("zero"), v["whole"].alias("whole"), digits.alias("frac"))
-
-    def text(v: Column) -> Column:
-        carry = (v["frac"] >= F.lit(10**18)).cast("int")
-        whole = (v["whole"] + carry).cast(AMOUNT).cast("string")
-        digits = F.lpad((v["frac"] * (1 - carry)).cast("string"), 18, "0")
-        return F.when(v["zero"], F.lit("0." + "0" * 18)).otherwise(F.concat(whole, F.lit("."), digits))
-
-    return _bound(_bound(_bound(operands, divide), fraction), text)
+    return F.call_function("transform", F.array(F.struct(a.alias("a"), b.alias("b"))), F.expr(_LONG_DIVISION))[0]
 
 
 class Ratio:
