@@ -148,14 +148,21 @@ def hourly_unique_traders_exact(fills: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- token rollups
 
 
+def collateral_amount() -> F.Column:
+    """The collateral of a fill or match: the maker's amount if the maker pays collateral (asset ``0``)."""
+    return F.when(F.col("maker_asset_id") == "0", F.col("maker_amount_filled")).otherwise(F.col("taker_amount_filled"))
+
+
+def token_amount() -> F.Column:
+    """The outcome tokens of a fill or match: the amount that is not its collateral."""
+    return F.when(F.col("maker_asset_id") == "0", F.col("taker_amount_filled")).otherwise(F.col("maker_amount_filled"))
+
+
 def token_legs(fills: DataFrame) -> DataFrame:
     """Fills with true sides: a buy pays collateral (maker asset ``0``); collateral and token amounts split out."""
-    buy = F.col("maker_asset_id") == "0"
-    collateral = F.when(buy, F.col("maker_amount_filled")).otherwise(F.col("taker_amount_filled"))
-    tokens = F.when(buy, F.col("taker_amount_filled")).otherwise(F.col("maker_amount_filled"))
     return fills.select(
         "timestamp", "block_number", "ordinal", "token_id", "maker", "taker", "fee", "exchange",
-        buy.alias("is_buy"), collateral.alias("collateral"), tokens.alias("tokens"),
+        (F.col("maker_asset_id") == "0").alias("is_buy"), collateral_amount().alias("collateral"), token_amount().alias("tokens"),
     )
 
 

@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillflow.functions.buckets import instant
+from fillflow.operators import candles as cd
+from fillflow.operators import cohorts as co
 from fillflow.operators import exchange as ex
 from fillflow.operators import fills as fl
 from fillflow.operators import legacy as lg
+from fillflow.operators import orders as od
+from fillflow.operators import reconciliation as rc
 from fillflow.operators import reports as rp
 from fillflow.operators import risk as rk
 from fillflow.operators import rollups as ru
@@ -358,3 +362,45 @@ def market_volatility(spark: SparkSession, folder: str) -> DataFrame:
 def market_alerts(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Price-move, volume-spike, exchange-gap and buy/sell-pressure alerts per token at ``as_of``."""
     return rk.market_alerts(fills_of(spark, folder), as_of)
+
+
+# ------------------------------------------------------ orders and matches
+
+
+def order_execution(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every order placed: filled size, average price, times and status."""
+    return od.order_execution(Tables(spark, folder).order_events(), fills_of(spark, folder))
+
+
+def market_order_book_levels(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """The order book at ``as_of``: bid and ask levels, spread, depth and liquidity per token."""
+    return od.order_book_levels(Tables(spark, folder).order_events(), fills_of(spark, folder), as_of)
+
+
+def spread_history(spark: SparkSession, folder: str, until: str = REPORT_AS_OF) -> DataFrame:
+    """Time-weighted spread of the order book per token and hour, up to ``until``."""
+    return od.spread_history(Tables(spark, folder).order_events(), fills_of(spark, folder), until)
+
+
+def match_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order match checked against the fills that it settled."""
+    paths = ingest_folder(spark, folder, ("fills", "matches"))
+    return rc.match_reconciliation(_read(spark, paths["matches"]), _read(spark, paths["fills"]))
+
+
+# ------------------------------------------------- prices, traders, builders
+
+
+def token_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly open, high, low and close price bars per outcome token, without gaps."""
+    return cd.gapless_candles(materialize(spark, cd.traded_candles(fills_of(spark, folder)), "traded_candles"))
+
+
+def trader_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cohorts of traders by first trade, followed over every later day."""
+    return co.trader_retention(materialize(spark, co.returning_traders(fills_of(spark, folder)), "returning_traders"))
+
+
+def builder_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, fees and traders that each builder code brought to the v2 exchanges, and its share."""
+    return co.builder_attribution(materialize(spark, co.builder_totals(fills_of(spark, folder)), "builder_totals"))

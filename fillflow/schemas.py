@@ -95,6 +95,17 @@ CHANGES = T.StructType([
     T.StructField("fields", T.MapType(T.StringType(), T.StringType())),
 ])
 
+ORDER_EVENTS = T.StructType([
+    T.StructField("order_hash", T.StringType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("maker", T.StringType()),
+    T.StructField("token_id", T.StringType()),
+    T.StructField("side", T.StringType()),
+    T.StructField("price", RATIO),
+    T.StructField("size", AMOUNT),
+])
+
 # --------------------------------------------------------------- outputs
 
 FILL_COLUMNS = [

@@ -52,6 +52,11 @@ def read_changes(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.CHANGES)
 
 
+def read_order_events(spark: SparkSession, path: str) -> DataFrame:
+    """Placements and cancellations of orders (copies possible)."""
+    return _read(spark, path, schemas.ORDER_EVENTS)
+
+
 def block_range_scan(spark: SparkSession, path: str, start: int, count: int) -> DataFrame:
     """Logs of blocks ``start <= block_number < start + count``, unchanged.
 
@@ -100,3 +105,6 @@ class Tables:
 
     def sink_changes(self) -> DataFrame:
         return read_changes(self.spark, self.path("sink_changes"))
+
+    def order_events(self) -> DataFrame:
+        return read_order_events(self.spark, self.path("order_events"))
