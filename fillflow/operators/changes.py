@@ -5,12 +5,12 @@ fields)`` with ``fields`` a map of column name to value text. Fills become
 creates on ``order_fills``; market, trader and platform store writes become
 updates, collapsed to the last write per key within a block.
 
-Applying changes is done at field level: state is one row per
-``(table_name, pk, field)`` holding the value and the order of the change that
-set it. Folding a batch of changes in is a union followed by a ``max_by`` per
-field, so it is exact whatever order batches arrive in, and applying the same
-batch again changes nothing. Every step is a keyed aggregation with map-side
-combining; no key's history is gathered into one task.
+A row of a serving table holds, for each field, the value of the last change
+that set it. Of all changes to one row that set the same fields only the last
+can matter, so :func:`fold_changes` keeps one row per ``(table_name, pk)`` and
+set of fields, which for nearly every key is a single one. Folding is exact
+whatever order batches arrive in, applying a batch again changes nothing, and
+no key's history is gathered into one task.
 """
 
 from __future__ import annotations
@@ -110,26 +110,26 @@ def table_changes(headers: DataFrame, fills: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ application
 
-FIELD_STATE_COLUMNS = ["table_name", "pk", "field", "value", "rank", "block_number", "ordinal"]
+STATE_SCHEMA = (
+    "table_name string, pk string, rank int, block_number bigint, ordinal bigint, revision int, fields map<string,string>"
+)
+# Later sources override earlier ones, then blocks count, then places in the block. The revision tells
+# apart two computations of one change, such as a block's statistics before and after its logs arrived.
+_ORDER = ["rank", "block_number", "ordinal", "revision"]
 
 
-def change_field_rows(changes: DataFrame, rank: int = 1) -> DataFrame:
-    """Changes exploded to one row per field set, with the change's order.
+def change_rows(changes: DataFrame, revision: int = 1, rank: int = 1) -> DataFrame:
+    """Changes with their order and their values in plain notation.
 
-    ``rank`` orders sources before block order: any change (rank 1) overrides a
-    starting row (rank 0) of the same key and field.
+    Any change (rank 1) overrides a starting row (rank 0) of the same key.
     """
     return changes.select(
-        "table_name", "pk", F.lit(rank).alias("rank"), "block_number", "ordinal",
-        F.explode("fields").alias("field", "value"),
-    ).select(
-        "table_name", "pk", "field", plain_text_of_text(F.col("value")).alias("value"),
-        "rank", "block_number", "ordinal",
-    )
+        "table_name", "pk", F.lit(rank).alias("rank"), "block_number", "ordinal", F.lit(revision).alias("revision"),
+        F.transform_values("fields", lambda name, value: plain_text_of_text(value)).alias("fields"))
 
 
 def legacy_start_rows(legacy: DataFrame) -> DataFrame:
-    """The old fills export as starting ``order_fills`` field rows (rank 0)."""
+    """The old fills export as starting rows (rank 0) of ``order_fills``."""
     columns = [c for c in legacy.columns if c not in ("id", "created_at")]
     values = {c: as_text(F.col(c)) for c in columns}
     values["exchange_version"] = F.lit("v1")
@@ -139,24 +139,30 @@ def legacy_start_rows(legacy: DataFrame) -> DataFrame:
         F.lit("order_fills").alias("table_name"), F.col("id").alias("pk"),
         _fields_map(values).alias("fields"),
     )
-    return change_field_rows(starts, rank=0)
+    return change_rows(starts, rank=0)
 
 
-def fold_field_rows(rows: DataFrame) -> DataFrame:
-    """Keep, per (table, pk, field), the value of the latest change that set it."""
-    order = F.struct("rank", "block_number", "ordinal")
-    latest = rows.groupBy("table_name", "pk", "field").agg(
-        F.max_by(F.struct("value", "rank", "block_number", "ordinal"), order).alias("_r"))
-    return latest.select("table_name", "pk", "field", "_r.value", "_r.rank", "_r.block_number", "_r.ordinal")
+def fold_changes(rows: DataFrame) -> DataFrame:
+    """Keep, per row of a serving table and set of fields, the last change that set them."""
+    names = F.xxhash64(F.array_sort(F.map_keys("fields")))
+    last = rows.groupBy("table_name", "pk", names.alias("_names")).agg(
+        F.max_by(F.struct(*_ORDER, "fields"), F.struct(*_ORDER)).alias("_r"))
+    return last.select("table_name", "pk", "_r.*")
 
 
-def snapshot_rows(field_state: DataFrame) -> DataFrame:
+def snapshot_rows(folded: DataFrame) -> DataFrame:
     """One row per (table_name, pk) with its fields and the block of its last change.
 
-    A key holds at most a few dozen fields, so gathering them into one map is bounded.
+    A key has one folded row per set of fields that its changes come with, so gathering them is bounded.
     """
-    per_key = field_state.groupBy("table_name", "pk").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("field", "value")))).alias("fields"),
-        F.max("block_number").alias("last_block"),
-    )
-    return per_key.select(*SNAPSHOT_COLUMNS)
+    changes = F.array_sort(F.collect_list(F.struct(*_ORDER, F.map_entries("fields").alias("fields"))))
+    per_key = folded.groupBy("table_name", "pk").agg(changes.alias("_c"))
+
+    def overlay(under: F.Column, change: F.Column) -> F.Column:
+        kept = F.filter(under, lambda e: ~F.exists(change["fields"], lambda c: c["key"] == e["key"]))
+        return F.concat(kept, change["fields"])
+
+    fields = F.aggregate("_c", F.array().cast("array<struct<key:string,value:string>>"), overlay)
+    return per_key.select(
+        "table_name", "pk", F.element_at("_c", -1)["block_number"].alias("last_block"),
+        F.map_from_entries(F.array_sort(fields)).alias("fields"))

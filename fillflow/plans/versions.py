@@ -41,7 +41,7 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
 
@@ -53,6 +53,12 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files right below ``path``, sorted; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest complete version folder of the store at ``root``, or None."""
     done = [name for name in _children(spark, root)
@@ -95,6 +101,6 @@ def fold(spark: SparkSession, root: str, batch_id: str,
     merge(previous).write.mode("overwrite").parquet(f"{target}/data")
     batches = batches_of(spark, current).unionByName(spark.createDataFrame([(batch_id,)], _BATCHES))
     batches.write.mode("overwrite").parquet(f"{target}/batches")
-    _touch(spark, f"{target}/{MARKER}")
+    touch(spark, f"{target}/{MARKER}")
     return target
 
