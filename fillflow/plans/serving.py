@@ -4,8 +4,7 @@ A serving store only ever grows by what a batch brings:
 
 * ``batches/<name>/fills`` and ``/summaries`` hold the changes of one batch to ``order_fills`` and to the
   market, trader and platform tables; ``/applied`` lists the source blocks that it covers;
-* ``commits`` has one empty file per complete batch, named for its number, its folder and its id. A batch
-  without one, left by a crash, is ignored, and a batch id found there is not applied again;
+* ``commits`` names the complete batches (see :mod:`fillflow.plans.versions`);
 * ``bases/<number>~<name>`` holds the summary tables up to that batch in one piece. One is written every
   ``COMPACT_AFTER`` batches, so readers open few small files. Fills are never written twice.
 """
@@ -13,8 +12,6 @@ A serving store only ever grows by what a batch brings:
 from __future__ import annotations
 
 import uuid
-from typing import NamedTuple
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,18 +28,6 @@ BLOCKS_PER_BATCH = 1_000_000
 _APPLIED = "source string, block_number bigint"
 
 
-class Commit(NamedTuple):
-    number: int
-    name: str
-    batch_id: str
-
-
-def commits(spark: SparkSession, store: str) -> list[Commit]:
-    """The complete batches of a store in the order they were applied."""
-    found = [name.split("~") for name in versions.file_names(spark, f"{store}/commits")]
-    return [Commit(int(number), name, batch_id) for number, name, batch_id in found]
-
-
 def _newest_base(spark: SparkSession, store: str) -> tuple[int, str | None]:
     names = versions.file_names(spark, f"{store}/bases/complete")
     return (int(names[-1].split("~")[0]), f"{store}/bases/{names[-1]}") if names else (0, None)
@@ -51,49 +36,43 @@ def _newest_base(spark: SparkSession, store: str) -> tuple[int, str | None]:
 def _summaries(spark: SparkSession, store: str) -> DataFrame:
     """The market, trader and platform changes: the newest base and the batches after it."""
     covered, base = _newest_base(spark, store)
-    paths = [f"{store}/batches/{c.name}/summaries" for c in commits(spark, store) if c.number > covered]
+    paths = [f"{store}/batches/{c.name}/summaries" for c in versions.commits(spark, store) if c.number > covered]
     return spark.read.schema(ch.STATE_SCHEMA).parquet(*([base] if base else []), *paths)
 
 
 def _compact(spark: SparkSession, store: str) -> None:
-    last = commits(spark, store)[-1].number
+    last = versions.commits(spark, store)[-1].number
     name = f"{last:09d}~{uuid.uuid4().hex[:12]}"
     ch.fold_changes(_summaries(spark, store)).write.parquet(f"{store}/bases/{name}")
     versions.touch(spark, f"{store}/bases/complete/{name}")
 
 
 def apply_changes(spark: SparkSession, store: str, changes: DataFrame, batch_id: str,
-                  start: DataFrame | None = None, applied: DataFrame | None = None) -> Commit:
+                  start: DataFrame | None = None, applied: DataFrame | None = None) -> versions.Commit:
     """Add a batch of changes (and optional starting rows) to the store at ``store``.
 
     Nothing happens if the batch id was applied before. ``applied`` lists the source blocks that the batch covers.
     """
-    before = commits(spark, store)
-    for commit in before:
-        if commit.batch_id == quote(batch_id, safe=""):
-            return commit
-    number = before[-1].number + 1 if before else 1
-    name = uuid.uuid4().hex[:12]
-    folder = f"{store}/batches/{name}"
-    rows = ch.change_rows(changes, revision=number)
-    if start is not None:
-        rows = start.unionByName(rows)
-    is_fill = F.col("table_name") == "order_fills"
-    rows.where(is_fill).write.parquet(f"{folder}/fills")
-    ch.fold_changes(rows.where(~is_fill)).write.parquet(f"{folder}/summaries")
-    if applied is None:
-        applied = spark.createDataFrame([], _APPLIED)
-    applied.write.parquet(f"{folder}/applied")
-    commit = Commit(number, name, quote(batch_id, safe=""))
-    versions.touch(spark, f"{store}/commits/{number:09d}~{name}~{commit.batch_id}")
-    if number - _newest_base(spark, store)[0] >= COMPACT_AFTER:
+    def write(commit: versions.Commit) -> None:
+        folder = f"{store}/batches/{commit.name}"
+        rows = ch.change_rows(changes, revision=commit.number)
+        if start is not None:
+            rows = start.unionByName(rows)
+        is_fill = F.col("table_name") == "order_fills"
+        rows.where(is_fill).write.parquet(f"{folder}/fills")
+        ch.fold_changes(rows.where(~is_fill)).write.parquet(f"{folder}/summaries")
+        covers = applied if applied is not None else spark.createDataFrame([], _APPLIED)
+        covers.write.parquet(f"{folder}/applied")
+
+    commit = versions.apply_once(spark, store, batch_id, write)
+    if commit.number - _newest_base(spark, store)[0] >= COMPACT_AFTER:
         _compact(spark, store)
     return commit
 
 
 def read_snapshot(spark: SparkSession, store: str) -> DataFrame:
     """The serving tables after all complete batches: one row per (table_name, pk)."""
-    done = commits(spark, store)
+    done = versions.commits(spark, store)
     if not done:
         raise ValueError(f"no committed batch under {store}")
     fills = spark.read.schema(ch.STATE_SCHEMA).parquet(*[f"{store}/batches/{c.name}/fills" for c in done])
@@ -102,7 +81,7 @@ def read_snapshot(spark: SparkSession, store: str) -> DataFrame:
 
 def applied_blocks(spark: SparkSession, store: str) -> DataFrame:
     """Which blocks of which source (``logs``, ``block_headers``) the store already covers."""
-    paths = [f"{store}/batches/{c.name}/applied" for c in commits(spark, store)]
+    paths = [f"{store}/batches/{c.name}/applied" for c in versions.commits(spark, store)]
     return spark.read.schema(_APPLIED).parquet(*paths) if paths else spark.createDataFrame([], _APPLIED)
 
 

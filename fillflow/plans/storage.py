@@ -118,27 +118,23 @@ def stored_fill_lookup(spark: SparkSession, path: str, **criteria) -> DataFrame:
 # ----------------------------------------------------------- incremental rollups
 
 
-def _fold_hourly(previous: DataFrame | None, increment: DataFrame) -> DataFrame:
-    rows = increment if previous is None else previous.unionByName(increment)
+def _merged_hourly(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hour", "market_id").agg(
         *[F.sum(c).alias(c) for c in ["trades_count", "buy_volume", "sell_volume", "total_volume", "total_fees"]])
 
 
-def _fold_daily(previous: DataFrame | None, increment: DataFrame) -> DataFrame:
-    rows = increment if previous is None else previous.unionByName(increment)
+def _merged_daily(rows: DataFrame) -> DataFrame:
     sums = ["trades_count", "buy_volume", "sell_volume", "total_volume", "total_fees", *ru.PRICE_SUMS]
     return rows.groupBy("date", "market_id").agg(
         *[F.sum(c).alias(c) for c in sums],
         F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"))
 
 
-def fold_rollup_batch(spark: SparkSession, store: str, fills: DataFrame, batch_id: str, grain: str) -> str:
-    """Fold the rollup of one batch of fills into the stored rollup; a replayed batch id is a no-op."""
+def fold_rollup_batch(spark: SparkSession, store: str, fills: DataFrame, batch_id: str, grain: str) -> versions.Commit:
+    """Fold the rollup of one batch of fills into the months it touches; a replayed batch id is a no-op."""
     if grain == "hour":
-        increment = ru.hourly_volume(fills)
-        return versions.fold(spark, store, batch_id, lambda prev: _fold_hourly(prev, increment))
-    increment = ru.daily_partials(fills)
-    return versions.fold(spark, store, batch_id, lambda prev: _fold_daily(prev, increment))
+        return versions.fold_months(spark, store, batch_id, ru.hourly_volume(fills), month_of(F.col("hour")), _merged_hourly)
+    return versions.fold_months(spark, store, batch_id, ru.daily_partials(fills), month_of_date(F.col("date")), _merged_daily)
 
 
 def incremental_rollup(spark: SparkSession, fills: DataFrame, store: str, split_blocks: list[int], grain: str) -> DataFrame:
@@ -151,7 +147,7 @@ def incremental_rollup(spark: SparkSession, fills: DataFrame, store: str, split_
         if hi is not None:
             cond = cond & (F.col("block_number") < F.lit(hi))
         fold_rollup_batch(spark, store, fills.where(cond), f"blocks-{lo}-{hi}", grain)
-    return versions.read_latest(spark, store)
+    return versions.read_months(spark, store)
 
 
 def merged_hourly_rollups(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,8 @@ Sinks are exactly-once across stops and restarts:
 * per-batch results (state changes, block statistics, change feeds) are
   written by ``foreachBatch`` to a folder named for the batch id, replacing a
   partial earlier attempt of the same batch;
-* stored rollups and serving snapshots are folded through the versioned store,
-  which ignores a batch id it has already applied.
+* stored rollups and serving tables grow through stores that ignore a batch id
+  they have already applied; a batch rewrites only the months of a rollup that it touches.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillflow import schemas
+from fillflow.functions.buckets import month_of
 from fillflow.operators import changes as ch
 from fillflow.operators import rollups as ru
 from fillflow.operators import state as st
@@ -205,11 +206,8 @@ def unique_traders_job(spark: SparkSession, source: str, contracts: DataFrame, l
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with _written(spark, ru.hourly_trader_sketches(batch_fills(batch, contracts, layouts)), "sketches") as sketches:
-            def merge(previous):
-                rows = sketches if previous is None else previous.unionByName(sketches)
-                return ru.merge_trader_sketches(rows, keys)
-
-            versions.fold(spark, store, f"batch-{batch_id}", merge)
+            versions.fold_months(spark, store, f"batch-{batch_id}", sketches, month_of(F.col("hour")),
+                                 lambda rows: ru.merge_trader_sketches(rows, keys))
 
     per_batch(blocks, checkpoint, handle)
 

@@ -30,7 +30,7 @@ def test_rollup_stream_restarts_after_a_lost_commit(spark, smallest, tmp_path, k
         live.unique_traders_job(*common) if kind == "traders" else live.rollup_job(*common, kind)
 
     def stored():
-        table = versions.read_latest(spark, store)
+        table = versions.read_months(spark, store)
         return _rows(ru.estimate_traders(table, ["hour", "market_id"]) if kind == "traders" else table)
 
     run()

@@ -9,7 +9,7 @@ from fillflow.operators import changes as ch
 from fillflow.operators import rollups as ru
 from fillflow.operators.fills import ingest_fills
 from fillflow.plans import versions
-from fillflow.plans.serving import apply_changes, commits, read_snapshot
+from fillflow.plans.serving import apply_changes, read_snapshot
 from fillflow.plans.storage import incremental_rollup
 from fillflow.session import new_work_dir
 from fillflow.sources.tables import Tables
@@ -36,9 +36,9 @@ def test_merged_daily_equals_full_and_replay_is_noop(spark, fills):
     store = new_work_dir(spark, "test_daily")
     merged = ru.finish_daily(incremental_rollup(spark, fills, store, [84_800_000], "day"))
     assert _rows(merged) == _rows(ru.daily_volume(fills))
-    before = versions.latest_version(spark, store)
+    before = versions.commits(spark, store)
     incremental_rollup(spark, fills, store, [84_800_000], "day")
-    assert versions.latest_version(spark, store) == before
+    assert versions.commits(spark, store) == before
 
 
 def test_sketches_within_bound_and_mergeable(spark, fills):
@@ -75,7 +75,7 @@ def test_serving_fold_is_idempotent_and_ordered(spark):
     snap = read_snapshot(spark, store).first()
     assert snap.last_block == 12
     assert snap.fields == {"trades_quantity": "1", "mid_price": "0.7", "total_fees": "3"}
-    assert [c.batch_id for c in commits(spark, store)] == ["b1", "b2"]
+    assert [c.batch_id for c in versions.commits(spark, store)] == ["b1", "b2"]
 
 
 def test_change_feed_shape(spark, smallest, fills):
@@ -96,9 +96,9 @@ def test_load_resumes_and_rerun_changes_nothing(spark, smallest):
 
     store = new_work_dir(spark, "test_load")
     first = _rows(serving.load_serving_tables(spark, smallest, store=store))
-    before = commits(spark, store)
+    before = versions.commits(spark, store)
     again = _rows(serving.load_serving_tables(spark, smallest, store=store))
     assert again == first
-    assert commits(spark, store) == before
+    assert versions.commits(spark, store) == before
     newest = Tables(spark, smallest).headers().agg(F.max("number")).first()[0]
     assert serving.last_applied_block(spark, store) == newest

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fillflow import schemas
 from fillflow.operators import changes as ch
 from fillflow.operators.fills import ingest_fills
-from fillflow.plans import migration, serving
+from fillflow.plans import migration, serving, versions
 from fillflow.session import new_work_dir
 from fillflow.sources.blocks import flatten_block_logs
 from fillflow.sources.tables import Tables
@@ -61,7 +61,7 @@ def test_compaction_keeps_rows_and_rewrites_no_fills(spark, monkeypatch):
     got = rows(serving.read_snapshot(spark, store))
     assert {k: v for k, v in got.items() if k[0] == "order_fills"} == {("order_fills", f"f{i}"): (i, {"fee": str(i)}) for i in range(7)}
     assert got["market_orderbooks", "condition_0"] == (6, {"trades_quantity": "6"} | {f"only_{i}": "1.5" for i in range(7)})
-    stored = [spark.read.parquet(f"{store}/batches/{c.name}/fills").count() for c in serving.commits(spark, store)]
+    stored = [spark.read.parquet(f"{store}/batches/{c.name}/fills").count() for c in versions.commits(spark, store)]
     assert stored == [1] * 7 and serving._newest_base(spark, store)[0] == 6
 
 
