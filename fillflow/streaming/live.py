@@ -118,9 +118,10 @@ def latest_state_job(spark: SparkSession, source: str, contracts: DataFrame, lay
                      table: str, checkpoint: str, kind: str, files_per_batch: int | None = None) -> None:
     """Keep the latest market (``kind='market'``) or trader store record per key.
 
-    A streaming ``max_by`` aggregation in update mode holds one row per key in
-    the state store and emits, per batch, only the keys that batch changed;
-    those rows are written per batch id.
+    A streaming ``max_by`` aggregation holds one row per key in the state store, with the time of the
+    batch that brought it. Update mode emits every key that a batch touches; only those whose record
+    came with this very batch have changed, and their rows are written per batch id. ``current_timestamp``
+    is one instant per batch, and the same one when a batch is repeated after a crash.
     """
     blocks = distinct_block_stream(read_block_stream(spark, source, files_per_batch))
     fills = stream_fills(blocks, contracts, layouts)
@@ -128,8 +129,9 @@ def latest_state_job(spark: SparkSession, source: str, contracts: DataFrame, lay
         updates, columns, order = st.market_updates(fills), st.MARKET_COLUMNS, ["last_updated_block", "ordinal"]
     else:
         updates, columns, order = st.trader_updates(fills), st.TRADER_COLUMNS, ["block_number", "ordinal", "leg"]
-    record = F.struct(*[F.col(c) for c in columns])
-    latest = updates.groupBy("id").agg(F.max_by(record, F.struct(*order)).alias("_r")).select("_r.*")
+    record = F.struct(*[F.col(c) for c in columns], "_arrived")
+    latest = (updates.withColumn("_arrived", F.current_timestamp()).groupBy("id").agg(F.max_by(record, F.struct(*order)).alias("_r"))
+              .where(F.col("_r._arrived") == F.current_timestamp()).select(*[f"_r.{c}" for c in columns]))
     run_available(
         latest.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, table, i)),
         checkpoint)
@@ -214,12 +216,17 @@ def unique_traders_job(spark: SparkSession, source: str, contracts: DataFrame, l
 
 def table_changes_job(spark: SparkSession, source: str, contracts: DataFrame, layouts: DataFrame,
                       table: str, checkpoint: str, files_per_batch: int | None = None) -> None:
-    """Emit the serving change feed of each batch of blocks."""
+    """Emit the serving change feed of each batch of blocks, each key's changes in block order.
+
+    Changes are dealt out by ranges of key and place, so a busy key spans several files, in order.
+    """
+    order = ["table_name", "pk", "block_number", "ordinal"]
     blocks = distinct_block_stream(read_block_stream(spark, source, files_per_batch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with _batch_inputs(spark, batch, contracts, layouts) as (headers, fills):
-            write_batch(ch.table_changes(headers, fills), table, batch_id)
+            changes = ch.table_changes(headers, fills)
+            write_batch(changes.repartitionByRange(*order).sortWithinPartitions(*order), table, batch_id)
 
     per_batch(blocks, checkpoint, handle)
 
