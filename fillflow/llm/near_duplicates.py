@@ -153,8 +153,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     signed = signatures(docs).checkpoint()
     nodes = signed.groupBy(F.col("shape").alias("node")).agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")).checkpoint()
     keys = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = keys.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1").select("band", "hub").checkpoint()
-    near = keys.join(buckets, "band").filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    buckets = keys.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = keys.join(buckets, "band").checkpoint()
+    # The text with most company stands for a band. Near copies of one text share many bands with it, so
+    # most of a large group's bands have the same hub, which leaves few distinct links and short paths.
+    company = shared.groupBy("node").agg(F.sum("n").alias("company"))
+    hubs = shared.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    near = shared.join(hubs, "band").filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     rough = connected_components(near)
 
     sizes = rough.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).checkpoint()
