@@ -22,6 +22,7 @@ from fillflow.operators import legacy as lg
 from fillflow.operators import orders as od
 from fillflow.operators import reconciliation as rc
 from fillflow.operators import reports as rp
+from fillflow.operators import rings as rg
 from fillflow.operators import risk as rk
 from fillflow.operators import rollups as ru
 from fillflow.operators import state as st
@@ -404,3 +405,8 @@ def trader_retention(spark: SparkSession, folder: str) -> DataFrame:
 def builder_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, fees and traders that each builder code brought to the v2 exchanges, and its share."""
     return co.builder_attribution(materialize(spark, co.builder_totals(fills_of(spark, folder)), "builder_totals"))
+
+
+def trading_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Traders among whom an outcome token went round in a circle within a day."""
+    return rg.trading_rings(fills_of(spark, folder), Tables(spark, folder).contracts())
