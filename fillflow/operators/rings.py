@@ -1,13 +1,16 @@
 """Rings of traders among whom an outcome token went round within a day, the mark of wash trading.
 
 Within one day and token, two traders are in a ring if tokens could pass from each to the other, over
-any number of traders: a ring is a strongly connected component of that day's transfers. Components
-are found by passing labels along the transfers of all days and tokens at once, so a token with very
-many traders is never gathered in one task.
+any number of traders: a ring is a strongly connected component of that day's transfers. Fills are first
+reduced to distinct pairs of traders who both gave and received; one task then searches the pairs of one
+day and token, so its memory grows with that day's distinct pairs, not with the number of fills.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,54 +22,48 @@ from fillflow.operators.rollups import collateral_amount
 _GROUP = ["date", "token_id"]
 
 
-def _colours(edges: DataFrame) -> DataFrame:
-    """For every trader the least address from which tokens can reach it, itself included."""
-    ends = edges.select(*_GROUP, F.explode(F.array("giver", "taker")).alias("trader")).distinct()
-    labels = ends.withColumn("colour", F.col("trader")).checkpoint()
-    while True:
-        heard = edges.join(labels.withColumnRenamed("trader", "giver"), [*_GROUP, "giver"]).select(
-            *_GROUP, F.col("taker").alias("trader"), "colour", F.lit(False).alias("own"))
-        both = labels.withColumn("own", F.lit(True)).unionByName(heard).groupBy(*_GROUP, "trader").agg(
-            F.min("colour").alias("colour"), F.min(F.when(F.col("own"), F.col("colour"))).alias("before")).checkpoint()
-        labels = both.drop("before")
-        if both.where("colour < before").isEmpty():
-            return labels
+def _depth_first(links: list[list[int]], order: Iterable[int]) -> list[list[int]]:
+    """The nodes newly reached from each node of ``order``, in the order they were finished."""
+    seen, trees = [False] * len(links), []
+    for root in order:
+        if seen[root]:
+            continue
+        seen[root], path, tree = True, [(root, iter(links[root]))], []
+        while path:
+            node, rest = path[-1]
+            fresh = next((n for n in rest if not seen[n]), None)
+            if fresh is None:
+                path.pop()
+                tree.append(node)
+            else:
+                seen[fresh] = True
+                path.append((fresh, iter(links[fresh])))
+        trees.append(tree)
+    return trees
 
 
-def _reaching_roots(edges: DataFrame, colours: DataFrame) -> DataFrame:
-    """The traders from whom tokens can return to the trader that their colour is named for."""
-    reached = colours.where("trader = colour").checkpoint()
-    newest = reached
-    while not newest.isEmpty():
-        before = edges.join(newest.select(*_GROUP, F.col("trader").alias("taker"), "colour"), [*_GROUP, "taker", "colour"])
-        givers = before.select(*_GROUP, F.col("giver").alias("trader"), "colour").distinct()
-        newest = givers.join(reached, [*_GROUP, "trader"], "left_anti").checkpoint()
-        reached = reached.unionByName(newest).checkpoint()
-    return reached
+def _rings_of_day(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Strongly connected traders of one day and token: searched along transfers, then against them in reverse finishing order."""
+    codes, names = pd.factorize(pd.concat([pairs["giver"], pairs["taker"]]))
+    ahead: list[list[int]] = [[] for _ in names]
+    back: list[list[int]] = [[] for _ in names]
+    for a, b in zip(codes[: len(pairs)].tolist(), codes[len(pairs) :].tolist()):
+        ahead[a].append(b)
+        back[b].append(a)
+    finished = [n for tree in _depth_first(ahead, range(len(names))) for n in tree]
+    rings = [sorted(names[n] for n in tree) for tree in _depth_first(back, reversed(finished)) if len(tree) > 1]
+    rows = [(pairs["date"].iloc[0], pairs["token_id"].iloc[0], trader, ring[0], len(ring)) for ring in rings for trader in ring]
+    return pd.DataFrame(rows, columns=["date", "token_id", "trader", "ring_id", "ring_size"])
 
 
 def ring_members(transfers: DataFrame) -> DataFrame:
-    """``ring_id`` and ``ring_size`` of every trader in a ring of two or more, from ``giver`` and ``taker`` pairs.
-
-    Each pass settles the rings that hold the least address of their colour, and goes on with the
-    transfers among traders left over. What comes from a trader who never received is left out first.
-    """
-    edges = transfers.where("giver != taker").select(*_GROUP, "giver", "taker").distinct().checkpoint()
-    rings = None
-    while True:
-        edges = edges.join(edges.select(*_GROUP, F.col("taker").alias("giver")).distinct(), [*_GROUP, "giver"], "left_semi").checkpoint()
-        colours = _colours(edges)
-        same = edges.join(colours.withColumnRenamed("trader", "giver"), [*_GROUP, "giver"]).join(
-            colours.withColumnRenamed("trader", "taker"), [*_GROUP, "taker", "colour"]).checkpoint()
-        settled = _reaching_roots(same, colours)
-        rings = settled if rings is None else rings.unionByName(settled)
-        for end in ("giver", "taker"):
-            same = same.join(settled.select(*_GROUP, F.col("trader").alias(end)), [*_GROUP, end], "left_anti")
-        edges = same.select(*_GROUP, "giver", "taker").checkpoint()
-        if edges.isEmpty():
-            break
-    sizes = rings.groupBy(*_GROUP, "colour").agg(F.count(F.lit(1)).alias("ring_size")).where("ring_size > 1")
-    return rings.join(sizes, [*_GROUP, "colour"]).withColumnRenamed("colour", "ring_id")
+    """``ring_id`` and ``ring_size`` of every trader in a ring of two or more, from ``giver`` and ``taker`` pairs."""
+    pairs = transfers.where("giver != taker").select(*_GROUP, "giver", "taker").distinct()
+    gave = pairs.select(*_GROUP, F.col("giver").alias("taker")).distinct()
+    received = pairs.select(*_GROUP, F.col("taker").alias("giver")).distinct()
+    both = pairs.join(gave, [*_GROUP, "taker"], "left_semi").join(received, [*_GROUP, "giver"], "left_semi")
+    return both.groupBy(*_GROUP).applyInPandas(
+        _rings_of_day, "date date, token_id string, trader string, ring_id string, ring_size bigint")
 
 
 def trading_rings(fills: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -409,4 +409,4 @@ def builder_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def trading_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Traders among whom an outcome token went round in a circle within a day."""
-    return rg.trading_rings(fills_of(spark, folder), Tables(spark, folder).contracts())
+    return rg.trading_rings(shared_fills(spark, folder), Tables(spark, folder).contracts())
