@@ -380,7 +380,7 @@ def market_order_book_levels(spark: SparkSession, folder: str, as_of: str = REPO
 
 def spread_history(spark: SparkSession, folder: str, until: str = REPORT_AS_OF) -> DataFrame:
     """Time-weighted spread of the order book per token and hour, up to ``until``."""
-    return od.spread_history(Tables(spark, folder).order_events(), fills_of(spark, folder), until)
+    return od.spread_history(Tables(spark, folder).order_events(), shared_fills(spark, folder), until)
 
 
 def match_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
