@@ -8,8 +8,6 @@ known) and fills without a time don't enter the book.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +23,8 @@ EXECUTION_COLUMNS = [
 ]
 # Prices within this distance of the best one count towards a market's liquidity.
 NEAR_TOUCH = "0.05"
+# Price levels whose bits one bigint holds; two hold every hundredth from 0 to 1.
+LEVELS_PER_WORD = 60
 
 
 def order_lifecycles(events: DataFrame) -> DataFrame:
@@ -150,54 +150,56 @@ def quoted_levels(intervals: DataFrame) -> DataFrame:
     return numbered.groupBy(*level, "_stretch").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("_stretch")
 
 
-def _quotes_of_hour(levels: pd.DataFrame) -> pd.DataFrame:
-    """How long each pair of best bid and best ask held within one token's hour.
+def _cents(price: F.Column) -> F.Column:
+    """A limit price as whole hundredths; the job stops at a price that an order can't have."""
+    cents = (price * 100).cast("int")
+    return F.when((cents == price * 100) & cents.between(0, 100), cents).otherwise(
+        F.raise_error(F.concat(F.lit("limit price is not a whole hundredth from 0 to 1: "), price.cast("string"))).cast("int"))
 
-    The hour is cut at every change. Levels are painted over the cuts from the worst price to the
-    best, so the best one that held stays on top.
-    """
-    cuts = np.unique(np.concatenate([levels["start"], levels["end"]]))
-    prices, code = np.unique(levels["price"].to_numpy(), return_inverse=True)
-    first, last = np.searchsorted(cuts, levels["start"]), np.searchsorted(cuts, levels["end"])
-    best = {}
-    for side, order in (("buy", np.argsort(code, kind="stable")), ("sell", np.argsort(-code, kind="stable"))):
-        best[side] = np.full(len(cuts) - 1, -1)
-        for i in order[(levels["side"] == side).to_numpy()[order]]:
-            best[side][first[i]:last[i]] = code[i]
-    spans = pd.DataFrame({"bid": best["buy"], "ask": best["sell"], "held": np.diff(cuts)})
-    spans = spans[(spans["bid"] >= 0) & (spans["ask"] >= 0)].groupby(["bid", "ask"], as_index=False)["held"].sum()
-    return pd.DataFrame({
-        "token_id": levels["token_id"].iloc[0], "hour": levels["hour"].iloc[0],
-        "bid": prices[spans["bid"]], "ask": prices[spans["ask"]], "held": spans["held"]})
+
+def _highest(low: F.Column, high: F.Column) -> F.Column:
+    """The highest level of a set of levels; NULL if it is empty."""
+    return (F.when(high > 0, F.length(F.bin(high)) + (LEVELS_PER_WORD - 1))
+            .when(low > 0, F.length(F.bin(low)) - 1))
 
 
 def spread_history(events: DataFrame, fills: DataFrame, until) -> DataFrame:
     """Per token and UTC hour: how long it was quoted on both sides, and its time-weighted spread.
 
     An order that rests for days counts in every hour. Levels are cut at hours, so a busy token is
-    spread over as many tasks as it has hours.
+    spread over as many tasks as it has hours. Within an hour, each side's quoted price levels are a set of
+    bits in two numbers: a level adds its bit when it starts and takes it away when it ends, so running sums
+    hold the set at any time, and its highest bit is the best price. Ask levels count down from 1.
     """
     hour = F.explode(F.sequence(
         hour_start(F.col("start")), hour_start(F.col("end") - F.expr("INTERVAL 0.000001 SECOND")), F.expr("INTERVAL 1 HOUR")))
     pieces = quoted_levels(resting_intervals(events, fills, until)).withColumn("hour", hour)
     opening = F.unix_micros("hour")
-    pieces = pieces.select(
-        "token_id", "hour", "side", "price",
-        F.greatest(F.unix_micros("start"), opening).alias("start"),
-        F.least(F.unix_micros("end"), opening + F.lit(SECONDS_PER_HOUR * 1_000_000)).alias("end"))
-    quotes = pieces.groupBy("token_id", "hour").applyInPandas(
-        _quotes_of_hour, "token_id string, hour timestamp, bid decimal(38,18), ask decimal(38,18), held bigint")
-    # Prices below 10**4 times the microseconds of an hour, added up, fit decimal(38,18) exactly.
-    spread = (F.col("ask").cast("decimal(22,18)") - F.col("bid").cast("decimal(22,18)")).alias("spread")
-    weighted = F.sum(F.col("spread") * F.col("held").cast("decimal(10,0)"))
-    hours = quotes.select("token_id", "hour", spread, "held").groupBy("token_id", "hour").agg(
-        F.sum("held").alias("_held"), weighted.alias("_weighted"),
-        F.min("spread").cast(RATIO).alias("narrowest_spread"), F.max("spread").cast(RATIO).alias("widest_spread"))
-    unit = F.lit(10**18).cast("decimal(19,0)")
-    size = ratio((F.abs("_weighted") * unit).cast(AMOUNT), (F.col("_held").cast("decimal(10,0)") * unit).cast(AMOUNT))
+    change = F.explode(F.array(
+        F.struct(F.greatest(F.unix_micros("start"), opening).alias("at"), F.lit(1).alias("sign")),
+        F.struct(F.least(F.unix_micros("end"), opening + F.lit(SECONDS_PER_HOUR * 1_000_000)).alias("at"), F.lit(-1).alias("sign"))))
+    bid = F.col("side") == "buy"
+    level = F.when(bid, _cents(F.col("price"))).otherwise(100 - _cents(F.col("price")))
+    changes = pieces.select("token_id", "hour", bid.alias("bid"), level.alias("level"), change.alias("change"))
+    bit = F.expr(f"shiftleft(1L, level % {LEVELS_PER_WORD})") * F.col("change.sign")
+    words = {f"{side}_{word}": F.sum(F.when((F.col("bid") == (side == "bid")) & (F.floor(F.col("level") / LEVELS_PER_WORD) == number), bit).otherwise(0))
+             for side in ("bid", "ask") for number, word in enumerate(("low", "high"))}
+    # One shuffle serves the sums per instant, the running sums and the sums per hour.
+    by_instant = changes.repartition("token_id", "hour").groupBy("token_id", "hour", F.col("change.at").alias("at")).agg(
+        *[total.alias(name) for name, total in words.items()])
+    in_time = Window.partitionBy("token_id", "hour").orderBy("at")
+    books = by_instant.select(
+        "token_id", "hour", (F.lead("at").over(in_time) - F.col("at")).alias("held"), *[F.sum(name).over(in_time).alias(name) for name in words])
+    spread = 100 - _highest(F.col("ask_low"), F.col("ask_high")) - _highest(F.col("bid_low"), F.col("bid_high"))
+    hours = books.select("token_id", "hour", "held", spread.cast("bigint").alias("spread")).where("held > 0 AND spread IS NOT NULL").groupBy(
+        "token_id", "hour").agg(F.sum("held").alias("_held"), F.sum(F.col("spread") * F.col("held")).alias("_weighted"),
+                                F.min("spread").alias("_least"), F.max("spread").alias("_most"))
+    size = ratio(F.abs("_weighted").cast(AMOUNT), (F.col("_held") * 100).cast(AMOUNT))
     return hours.select(
         "token_id", "hour", (F.col("_held").cast("decimal(10,0)") / F.lit(1_000_000)).cast("decimal(10,6)").alias("quoted_seconds"),
-        F.when(F.col("_weighted") < 0, -size).otherwise(size).alias("average_spread"), "narrowest_spread", "widest_spread")
+        F.when(F.col("_weighted") < 0, -size).otherwise(size).alias("average_spread"),
+        (F.col("_least").cast("decimal(5,0)") / 100).cast(RATIO).alias("narrowest_spread"),
+        (F.col("_most").cast("decimal(5,0)") / 100).cast(RATIO).alias("widest_spread"))
 
 
 # ------------------------------------------------------------ reference SQL
