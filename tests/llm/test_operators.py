@@ -138,6 +138,28 @@ def test_mix_meets_targets_of_small_sources(spark):
         assert sum(r["taken"] for r in mixed if r["source"] == source) == pytest.approx(target, abs=1)
 
 
+def test_seats_go_to_highest_quotients(spark):
+    draw = random.Random(3)
+    claims = {(g, i): draw.choice([0, 0.4, 1, 7.3, 7.3, 55, 900]) for g in range(6) for i in range(1, 3 + 5 * g)}
+    seats = {g: [0, 1, 9, 40, 700, 20_000][g] for g in range(6)}
+    rows = spark.createDataFrame([(g, i, float(c), seats[g]) for (g, i), c in claims.items()], "g int, i int, claim double, seats long")
+    found = {(r["g"], r["i"]): r["quota"] for r in mixing.apportion(rows, F.col("claim"), F.col("seats"), ["g"], ["i"]).collect()}
+    for g in range(6):
+        won = dict.fromkeys([k for k in claims if k[0] == g], 0)
+        for _ in range(seats[g] if any(claims[k] for k in won) else 0):
+            won[max(won, key=lambda k: (claims[k] / (2 * won[k] + 1), -k[1]))] += 1
+        assert {k: found[k] for k in won} == won
+
+
+def test_nothing_but_quotas_fills_the_mix(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "ab"[i % 2], 30) for i in range(100)], "doc_id long, source string, size long")
+    assert mixing.mix_sources(rows, [1]).agg(F.sum("taken")).first()[0] == 4500
+    apportion = mixing.apportion
+    monkeypatch.setattr(mixing, "apportion", lambda *given: apportion(*given).withColumn("quota", F.lit(0).cast("long")))
+    assert mixing.mix_sources(rows, [1]).agg(F.sum("taken")).first()[0] == 0
+    assert mixing.mix_sources(rows.limit(0), [1]).count() == 0
+
+
 def test_long_chat_turns_are_kept(spark):
     # A made-up turn beyond the JSON reader's usual limit on strings.
     record = F.concat(F.lit('{"prompt":"hi \\"you\\"","completion":"'), F.repeat(F.lit("long \\n"), 4_000_000), F.lit('"}'))
