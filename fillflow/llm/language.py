@@ -55,13 +55,82 @@ def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+class Phrases:
+    """An automaton that counts the phrases of many texts at once.
+
+    The rows of all states share one table: a state's transitions stand at its place plus the symbol, where
+    no other state has one. So the table grows with the sample and not with the alphabet. ``owner``
+    tells whose transition an entry is; ``after`` and, where a phrase ends, ``restart`` hold
+    ``2 * next state's place + (a phrase ended)``.
+    """
+
+    STEP = 1024
+
+    def __init__(self, moves: list[dict[int, int]], width: int):
+        moves = [moves[0] | {END: 0}, *moves[1:]]  # an end before any phrase has begun ends none
+        sizes = np.array([len(to) for to in moves])
+        used, is_place = np.zeros(2 * sizes.sum() + 2 * width + 2 * self.STEP, bool), np.zeros(2 * sizes.sum() + 2 * width + 2 * self.STEP, bool)
+        place, start, size = np.zeros(len(moves), np.int64), 0, -1
+        for state in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)].tolist():
+            if sizes[state] != size:
+                start, size = 0, sizes[state]
+            symbols = list(moves[state])
+            while True:
+                if start + self.STEP + width > len(used):
+                    used, is_place = np.append(used, np.zeros_like(used)), np.append(is_place, np.zeros_like(is_place))
+                free = ~is_place[start : start + self.STEP]
+                for symbol in symbols:
+                    free &= ~used[start + symbol : start + symbol + self.STEP]
+                first = int(free.argmax())
+                if free[first]:
+                    break
+                start += self.STEP
+            place[state] = start + first
+            is_place[start + first] = True
+            used[[start + first + symbol for symbol in symbols]] = True
+        # States with one transition or none fill the gaps, many at a time; those whose place is taken try the next gaps.
+        left, at = np.flatnonzero(sizes <= 1), width
+        symbol = np.array([next(iter(moves[state]), 0) for state in left.tolist()], np.int64)
+        while len(left):
+            while at + 2 * len(left) + np.count_nonzero(used) > len(used):
+                used, is_place = np.append(used, np.zeros_like(used)), np.append(is_place, np.zeros_like(is_place))
+            gaps = at + np.flatnonzero(~used[at:])[: len(left)]
+            wanted = gaps - symbol
+            fits = np.zeros(len(left), bool)
+            fits[np.unique(wanted, return_index=True)[1]] = True
+            fits &= ~is_place[wanted]
+            place[left[fits]] = wanted[fits]
+            is_place[wanted[fits]] = used[gaps[fits]] = True
+            left, symbol, at = left[~fits], symbol[~fits], at if fits.any() else int(gaps[-1]) + 1
+        self.owner = np.full(int(place.max()) + width, -1, np.int32)
+        self.after = np.zeros(len(self.owner), np.int32)
+        for state, to in enumerate(moves):
+            at = place[state] + np.fromiter(to, np.int64, len(to))
+            self.owner[at] = place[state]
+            self.after[at] = place[list(to.values())] * 2
+        self.root = int(place[0])
+        self.restart = np.full(width, self.root * 2 + 1, np.int32)
+        self.restart[list(moves[0])] = place[list(moves[0].values())] * 2 + 1
+
+    def count(self, pieces: np.ndarray) -> np.ndarray:
+        """How many phrases each column of ``pieces`` (symbols by position) needs."""
+        state = np.full(pieces.shape[1], self.root, np.int32)
+        count = np.zeros(pieces.shape[1], np.int32)
+        for symbols in pieces:
+            at = state + symbols
+            step = np.where(self.owner[at] == state, self.after[at], self.restart[symbols])
+            count += step & 1
+            state = step >> 1
+        return count
+
+
 @dataclass
 class LanguageModel:
-    """Per language, the automaton as a table of ``(next state * symbols) * 2 + (a phrase ended)``."""
+    """Per language, the automaton of its sample and the bits that a phrase costs."""
 
     languages: list[str]
     symbols: dict[str, int]
-    tables: list[np.ndarray]
+    automata: list[Phrases]
     costs: list[float]
 
 
@@ -74,19 +143,8 @@ def train(samples: dict[str, str]) -> LanguageModel:
     cleaned = {lang: _clean(text) for lang, text in sorted(samples.items())}
     letters = sorted(set("".join(cleaned.values())) - {" "})
     symbols = {" ": SPACE} | {c: i + 3 for i, c in enumerate(letters)}
-    width, tables = len(letters) + 3, []
-    for text in cleaned.values():
-        moves = suffix_automaton([symbols[c] for c in text])
-        table = np.full((len(moves), width), -1, np.int64)
-        for state, to in enumerate(moves):
-            table[state, list(to)] = list(to.values())
-        restart = np.where(table[0] >= 0, table[0], 0)
-        table = np.where(table >= 0, table * width * 2, restart * width * 2 + 1)
-        table[:, END] = 1
-        table[0, table[0] % 2 == 1] = 1
-        table[0, END] = 0
-        tables.append(table.astype(np.int32).ravel())
-    return LanguageModel(list(cleaned), symbols, tables, [float(np.log2(len(t) + 2)) for t in cleaned.values()])
+    automata = [Phrases(suffix_automaton([symbols[c] for c in text]), len(letters) + 3) for text in cleaned.values()]
+    return LanguageModel(list(cleaned), symbols, automata, [float(np.log2(len(t) + 2)) for t in cleaned.values()])
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel | None:
@@ -114,23 +172,12 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     return train(samples) if samples else None
 
 
-def _phrases(table: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-    """How many phrases each column of ``pieces`` (symbols by position) needs."""
-    state = np.zeros(pieces.shape[1], np.int32)
-    count = np.zeros(pieces.shape[1], np.int32)
-    for symbols in pieces:
-        step = table[state + symbols]
-        count += step & 1
-        state = step >> 1
-    return count
-
-
 class Identifier:
     """Scores Arrow text columns with a model."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        kinds = np.full(0x110000, OTHER, np.uint8)
+        kinds = np.full(0x110000, OTHER, np.int32)
         kinds[[c for c in range(0x110000) if not chr(c).isalpha()]] = SPACE
         kinds[[ord(c) for c in model.symbols]] = list(model.symbols.values())
         self.kinds = kinds
@@ -153,7 +200,7 @@ class Identifier:
         at = begin + np.arange(PIECE + 1)[:, None]
         stop = np.minimum(begin + PIECE, starts[of + 1])
         pieces = np.where(at < stop, symbols[np.minimum(at, len(symbols) - 1)], END).astype(np.int32)
-        bits = [np.bincount(of, _phrases(t, pieces), len(texts)) * cost for t, cost in zip(self.model.tables, self.model.costs)]
+        bits = [np.bincount(of, a.count(pieces), len(texts)) * cost for a, cost in zip(self.model.automata, self.model.costs)]
         return np.stack(bits, 1) / np.maximum(sizes, 1)[:, None], letters
 
     def __call__(self, texts: pa.Array) -> pa.Array:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import pickle
 import random
 
 import numpy as np
@@ -224,6 +225,39 @@ def test_languages_of_held_out_texts(spark):
     assert language.learn_languages(labelled.limit(0)) is None
 
 
+def test_phrases_equal_a_greedy_parse():
+    draw = random.Random(5)
+    sample = "".join(draw.choices("abc ", k=400))
+    model = language.train({"aa": sample})
+    known = language._clean(sample)
+    texts = ["".join(draw.choices("abcd  ", k=draw.randint(1, 120))).strip() or "a" for _ in range(200)]
+    bits, _ = language.Identifier(model).entropies(pa.array(texts))
+    for text, found in zip(texts, bits[:, 0]):
+        text = " ".join(text.split())
+        # The letter that ends a phrase begins the next one; a letter the sample lacks ends one itself.
+        count, phrase = 0, ""
+        for letter in text:
+            if phrase + letter in known:
+                phrase += letter
+            else:
+                count, phrase = count + 1, letter if letter in known else ""
+        count += phrase != ""
+        assert found * len(text) / model.costs[0] == pytest.approx(count)
+
+
+def test_languages_with_thousands_of_letters():
+    draw = random.Random(6)
+    scripts = []
+    for k in range(10):
+        letters = [chr(0x4E00 + 1500 * k + i) for i in range(3000)]
+        draw.shuffle(letters)
+        scripts.append([a + b for a, b in zip(letters[::2], letters[1::2])])
+    model = language.train({f"l{k}": "".join(draw.choices(known, k=language.SAMPLE_CHARS // 2)) for k, known in enumerate(scripts)})
+    assert len(pickle.dumps(model)) < 20_000_000
+    found = language.Identifier(model)(pa.array(["".join(draw.choices(known, k=200)) for known in scripts]))
+    assert found.field("lang").to_pylist() == model.languages
+
+
 def test_languages_with_long_texts_only(spark):
     kinds = {"aa": "ka lo mi ren tu", "bb": "sch ung ber ei ich"}
     rows = [(i, " ".join(words(i, 3000, kinds[k])), k) for i, k in enumerate(["aa", "bb"] * 2)]
