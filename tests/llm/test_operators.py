@@ -282,6 +282,13 @@ def test_licence_notices(spark, docs):
     assert found == {(50, 1, "CC-BY-NC-4.0"), (50, 3, "MIT")}
 
 
+def test_every_known_notice_tells_its_family(spark):
+    known = [(family, notice) for family, notices in licences.NOTICES.items() for notice in notices]
+    texts = [(i, f"{' '.join(words(i, 30))}\n{notice}\n{' '.join(words(i + 500, 30))}") for i, (_, notice) in enumerate(known)]
+    found = licences.licence_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == [(i, family) for i, (family, _) in enumerate(known)]
+
+
 def test_licence_notices_in_long_paragraphs(spark):
     around = " ".join(words(7, 120))
     both = f"{around} Released under the MIT License. Licensed under the Apache License, Version 2.0. {around}"
