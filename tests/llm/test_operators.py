@@ -312,3 +312,25 @@ def test_licence_notices_in_wrapped_texts(spark):
 @pytest.mark.parametrize("operator", [near_duplicates.near_duplicates, repeats.remove_repeats, licences.licence_notices])
 def test_empty_tables_stay_empty(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_filter_slices_grow_with_the_text_and_miss_nothing(spark):
+    assert [repeats.Slices(size).bits for size in (0, 1 << 30, 1 << 50)] == [1 << 23, 1 << 27, 1 << 30]
+    slices = repeats.Slices(0)
+    hashes = repeats.mix64(np.arange(60_000, dtype=np.uint64))
+    dealt = pa.Table.from_batches([slices.deal(hashes), slices.deal(hashes[:20_000])]).to_pandas()
+    rows = spark.createDataFrame([(int(i), bytes(h)) for i, h in dealt.itertuples(index=False)], "slice long, hashes binary")
+    assert slices.filter(rows).has(hashes).all()
+    twice = slices.filter(rows, twice=True).has(hashes)
+    assert twice[:20_000].all() and twice[20_000:].mean() < 0.01
+
+
+def test_only_differing_surroundings_travel_as_text(spark, monkeypatch):
+    # Made-up texts: one passage comes in three of them, so most of its anchors have equal surroundings everywhere.
+    passage = " ".join(words(50, 400))
+    texts = [(i, f"{' '.join(words(60 + i, 30))} {passage} {' '.join(words(70 + i, 30))}") for i in range(3)]
+    fetched, plain = [], repeats._fetched
+    monkeypatch.setattr(repeats, "_fetched", lambda *args: fetched.append(plain(*args)) or fetched[0])
+    found = {r["doc_id"]: r["removed"] for r in repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert not found[0] and all(len(found[i]) == 1 and found[i][0]["end"] - found[i][0]["start"] >= len(passage) for i in (1, 2))
+    assert 0 < fetched[0].count() < 40 < len(passage) // 35
