@@ -150,11 +150,13 @@ def fold_changes(rows: DataFrame) -> DataFrame:
     return last.select("table_name", "pk", "_r.*")
 
 
-def snapshot_rows(folded: DataFrame) -> DataFrame:
+def snapshot_rows(rows: DataFrame) -> DataFrame:
     """One row per (table_name, pk) with its fields and the block of its last change.
 
-    A key has one folded row per set of fields that its changes come with, so gathering them is bounded.
+    Rows are dealt by key once, for folding and for gathering alike. A key has one folded row per set of
+    fields that its changes come with, so gathering them is bounded.
     """
+    folded = fold_changes(rows.repartition("table_name", "pk"))
     changes = F.array_sort(F.collect_list(F.struct(*_ORDER, F.map_entries("fields").alias("fields"))))
     per_key = folded.groupBy("table_name", "pk").agg(changes.alias("_c"))
 

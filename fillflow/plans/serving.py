@@ -76,7 +76,7 @@ def read_snapshot(spark: SparkSession, store: str) -> DataFrame:
     if not done:
         raise ValueError(f"no committed batch under {store}")
     fills = spark.read.schema(ch.STATE_SCHEMA).parquet(*[f"{store}/batches/{c.name}/fills" for c in done])
-    return ch.snapshot_rows(ch.fold_changes(fills.unionByName(_summaries(spark, store))))
+    return ch.snapshot_rows(fills.unionByName(_summaries(spark, store)))
 
 
 def applied_blocks(spark: SparkSession, store: str) -> DataFrame:

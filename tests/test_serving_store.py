@@ -90,3 +90,13 @@ def test_migration_goes_on_after_a_stop(spark, smallest, monkeypatch):
     serving.apply_changes(spark, single, everything, "all", start=ch.legacy_start_rows(t.legacy_fills()))
     assert got == rows(serving.read_snapshot(spark, single))
     assert len([k for k in got if k[0] == "global_stats"]) == 1
+
+
+def test_snapshot_deals_its_rows_once(spark):
+    # Made-up changes: two of one market that set different fields.
+    changes = [(i, 1, None, "market_orderbooks", "condition_0", "update", {f"only_{i}": str(i)}) for i in range(2)]
+    store = new_work_dir(spark, "test_snapshot")
+    serving.apply_changes(spark, store, spark.createDataFrame(changes, schemas.CHANGES), "b")
+    snapshot = serving.read_snapshot(spark, store)
+    assert snapshot._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows(snapshot) == {("market_orderbooks", "condition_0"): (1, {"only_0": "0", "only_1": "1"})}
