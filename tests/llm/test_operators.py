@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import pickle
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fillflow.llm import chat, contamination, embeddings, hilbert, language, licences, mixing, near_duplicates, quality, repeats
 from fillflow.llm.components import connected_components
+from fillflow.session import materialize, shuffles_freed
 
 DOCS = "doc_id long, text string, lang string, source string, shard int, keys string"
 
@@ -334,3 +336,17 @@ def test_only_differing_surroundings_travel_as_text(spark, monkeypatch):
     found = {r["doc_id"]: r["removed"] for r in repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     assert not found[0] and all(len(found[i]) == 1 and found[i][0]["end"] - found[i][0]["start"] >= len(passage) for i in (1, 2))
     assert 0 < fetched[0].count() < 40 < len(passage) // 35
+
+
+def test_written_steps_leave_no_shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    kept = lambda: manager.getAllFiles().mkString("\n").count(".data")
+    texts = [(i, " ".join(words(i % 7, 40))) for i in range(40)]
+    docs, before = spark.createDataFrame(texts, "doc_id long, text string"), kept()
+    with shuffles_freed(spark):
+        materialize(spark, docs.repartition(4, "doc_id").groupBy("text").count(), "counts")
+        deadline = time.monotonic() + 20
+        while kept() > before and time.monotonic() < deadline:
+            time.sleep(0.1)
+    assert kept() <= before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
